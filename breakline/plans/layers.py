@@ -149,7 +149,7 @@ def stored_day_counts(wh: Warehouse, days: Sequence[str]) -> DataFrame:
 # ------------------------------------------------------- jobs over a folder
 
 
-def _fresh(spark: SparkSession, name: str) -> Warehouse:
+def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, new_work_dir(spark, name))
 
 
@@ -175,7 +175,7 @@ def clean_volume_legacy(spark: SparkSession, base: str, day: str | None = None)
     raw = tables.unload_volumes(spark, base)
     day = day or _latest_day(raw) or ""
     rows = clean.clean_volume_day(raw, day, strict=True)
-    wh = _fresh(spark, "clean-volume-legacy")
+    wh = fresh_warehouse(spark, "clean-volume-legacy")
     wh.append(CLEAN_VOLUME, rows, partition_by=["biz_date"])
     return wh.read(CLEAN_VOLUME).where(F.col("biz_date") == day).select(*clean.VOLUME_CLEAN_COLUMNS)
 
@@ -183,7 +183,7 @@ def clean_volume_legacy(spark: SparkSession, base: str, day: str | None = None)
 def append_raw_rows(spark: SparkSession, base: str, times: int = 2) -> DataFrame:
     """Append the raw volume rows to an empty table ``times`` times; its row count."""
     raw = tables.unload_volumes(spark, base)
-    wh = _fresh(spark, "append-raw")
+    wh = fresh_warehouse(spark, "append-raw")
     for _ in range(times):
         wh.append(tables.VOLUME, raw)
     return wh.read(tables.VOLUME).agg(F.count(F.lit(1)).alias("rows"))
@@ -197,7 +197,7 @@ def replace_day_partition(spark: SparkSession, base: str, day: str | None = None
     and equals a single replacement.
     """
     raw = tables.unload_volumes(spark, base)
-    wh = _fresh(spark, "replace-day")
+    wh = fresh_warehouse(spark, "replace-day")
     wh.replace_days(CLEAN_VOLUME, clean.clean_volume(clean.exact_day_rows(raw)))
     day = day or _latest_day(raw) or ""
     new_rows = clean.clean_volume_day(raw, day)
@@ -208,7 +208,7 @@ def replace_day_partition(spark: SparkSession, base: str, day: str | None = None
 
 def full_refresh_table(spark: SparkSession, base: str) -> DataFrame:
     """Refresh the route summary table twice; the table keeps its definition."""
-    wh = _fresh(spark, "full-refresh")
+    wh = fresh_warehouse(spark, "full-refresh")
     clean_days(wh, tables.damage_reports(spark, base), tables.unload_volumes(spark, base))
     for _ in range(2):
         wh.full_refresh(ROUTE_SUMMARY, summary.route_summary(wh.read(CLEAN_DAMAGE)))
@@ -229,7 +229,7 @@ def replace_report_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _rates_warehouse(spark: SparkSession, base: str, name: str) -> tuple[Warehouse, DataFrame]:
-    wh = _fresh(spark, name)
+    wh = fresh_warehouse(spark, name)
     clean_days(wh, tables.damage_reports(spark, base), tables.unload_volumes(spark, base))
     refresh_summaries(wh)
     refresh_rates(wh)
@@ -248,7 +248,7 @@ def clean_day_to_dwd(
     raw_damage, raw_volume = tables.damage_reports(spark, base), tables.unload_volumes(spark, base)
     if day is None:
         day = day_range(None, None, as_of)[0] if as_of else (_exact_span(raw_damage, raw_volume)[1] or "")
-    wh = _fresh(spark, "clean-day")
+    wh = fresh_warehouse(spark, "clean-day")
     for _ in range(2):
         clean_days(wh, raw_damage, raw_volume, [day])
     return stored_day_counts(wh, [day]).select("table", "rows_written")
@@ -281,13 +281,13 @@ def backfill_clean_range(
         if start is None:
             return spark.createDataFrame([], "day date, table string, rows_written bigint")
     days = day_range(start, end, as_of)
-    wh = _fresh(spark, "backfill")
+    wh = fresh_warehouse(spark, "backfill")
     return backfill_days(wh, raw_damage, raw_volume, days)
 
 
 def refresh_damage_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Clean all days, rebuild both summary tables; the route summary as stored."""
-    wh = _fresh(spark, "summaries")
+    wh = fresh_warehouse(spark, "summaries")
     clean_days(wh, tables.damage_reports(spark, base), tables.unload_volumes(spark, base))
     refresh_summaries(wh)
     return wh.read(ROUTE_SUMMARY)
@@ -330,7 +330,7 @@ def center_rate_report(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_all_layers(spark: SparkSession, base: str) -> DataFrame:
     """Every layer for every exact day in one job; rows per written table."""
-    wh = _fresh(spark, "all-layers")
+    wh = fresh_warehouse(spark, "all-layers")
     refresh_all(wh, tables.damage_reports(spark, base), tables.unload_volumes(spark, base))
     return layer_counts(wh)
 
