@@ -96,9 +96,9 @@ class Warehouse:
         aligned.write.insertInto(self.name(table), overwrite=True)
         if days is None:
             return
-        wanted = sorted(set(days))
+        wanted = sorted({str(d) for d in days})
         present = {
-            r[0]
+            str(r[0])
             for r in aligned.where(F.col(partition).isin(wanted)).select(partition).distinct().collect()
         }
         empty_days = [d for d in wanted if d not in present]
