@@ -5,9 +5,11 @@ from breakline.functions.dates import (
     date_sequence,
     day_text,
     exact_day,
+    is_exact_form,
     loose_day,
     month_text,
     relative_day,
+    text_to_day,
 )
 from breakline.functions.encode import nested_json, string_array_json
 from breakline.functions.keys import normalize_waybill, route_key, route_key_strict
@@ -30,6 +32,7 @@ __all__ = [
     "double_rate",
     "exact_day",
     "fill_label",
+    "is_exact_form",
     "loose_day",
     "missing_form",
     "month_text",
@@ -44,4 +47,5 @@ __all__ = [
     "sanitize_name",
     "sanitize_name_col",
     "string_array_json",
+    "text_to_day",
 ]

@@ -28,6 +28,21 @@ def exact_day(c) -> Column:
     return F.when(c.rlike(EXACT_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def is_exact_form(c) -> Column:
+    """Whether text has the zero-padded ``yyyy-MM-dd`` shape (not yet a valid date).
+
+    Cheaper than :func:`exact_day`; rows can be filtered and grouped by the
+    text and the date parsed once per group afterwards, since the exact form
+    maps one text to one date.
+    """
+    return _col(c).rlike(EXACT_PATTERN)
+
+
+def text_to_day(c) -> Column:
+    """Date of exact-form text; null for impossible dates such as 2025-02-30."""
+    return F.try_to_date(_col(c), "yyyy-MM-dd")
+
+
 def loose_day(c) -> Column:
     """Date of a year-month-day text with ``-`` separators.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breakline import vocab
-from breakline.functions import date_form, exact_day, missing_form, route_key
+from breakline.functions import date_form, exact_day, is_exact_form, missing_form, route_key, text_to_day
 from breakline.operators import rates
 
 
@@ -25,10 +25,11 @@ def late_rows(raw: DataFrame, table: str) -> DataFrame:
     exported after the first export.  Only days with late rows are kept.
     """
     per_export = (
-        raw.withColumn("biz_date", exact_day("biz_date"))
-        .where(F.col("biz_date").isNotNull())
+        raw.where(is_exact_form("biz_date"))
         .groupBy("biz_date", "exported_at")
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("biz_date", text_to_day("biz_date"))
+        .where(F.col("biz_date").isNotNull())
     )
     day = Window.partitionBy("biz_date")
     return (
@@ -136,10 +137,11 @@ def missing_value_profile(raw: DataFrame, columns: Sequence[str] = tuple(vocab.L
         form = missing_form(c)
         aggs += [F.count_if(form == f).alias(f"{c}__{f}") for f in MISSING_FORMS]
     wide = (
-        raw.withColumn("biz_date", exact_day("biz_date"))
-        .where(F.col("biz_date").isNotNull())
+        raw.where(is_exact_form("biz_date"))
         .groupBy("biz_date")
         .agg(*aggs)
+        .withColumn("biz_date", text_to_day("biz_date"))
+        .where(F.col("biz_date").isNotNull())
     )
     entries = [
         F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{f}").alias(f) for f in MISSING_FORMS])

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breakline.functions import exact_day, normalize_waybill
+from breakline.functions import is_exact_form, normalize_waybill, text_to_day
 
 
 def daily_counts(ccr: DataFrame) -> DataFrame:
     """Distinct work orders per exact day, center and complaint type."""
     return (
-        ccr.withColumn("biz_date", exact_day("biz_date"))
-        .where(F.col("biz_date").isNotNull())
+        ccr.where(is_exact_form("biz_date"))
         .groupBy("biz_date", "center", "ccr_type")
         .agg(F.countDistinct("ccr_id").alias("complaints"))
+        .withColumn("biz_date", text_to_day("biz_date"))
+        .where(F.col("biz_date").isNotNull())
     )
 
 

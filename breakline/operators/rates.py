@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from breakline.functions import decimal_change, decimal_ratio, exact_day
+from breakline.functions import decimal_change, decimal_ratio, is_exact_form, text_to_day
 from breakline.operators.summary import CENTER_KEYS, share_columns
 
 ROUTE_RATE_COLUMNS = [
@@ -40,10 +40,14 @@ def volume_by_route_day(clean_volume: DataFrame, sum_volume: bool = False, keep_
     center, with ``keep_center``) are summed first; an all-null sum is null.
     """
     keys = ["biz_date", "province", "route"] + (["center"] if keep_center else [])
-    v = clean_volume.withColumn("biz_date", exact_day("biz_date")).where(F.col("biz_date").isNotNull())
+    v = clean_volume.where(is_exact_form("biz_date"))
     if sum_volume:
-        return v.groupBy(*keys).agg(F.sum("volume").alias("volume"))
-    return v.select(*keys, "volume")
+        v = v.groupBy(*keys).agg(F.sum("volume").alias("volume"))
+    return (
+        v.withColumn("biz_date", text_to_day("biz_date"))
+        .where(F.col("biz_date").isNotNull())
+        .select(*keys, "volume")
+    )
 
 
 def join_volume(

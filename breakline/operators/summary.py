@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breakline import vocab
-from breakline.functions import decimal_ratio, exact_day
+from breakline.functions import decimal_ratio, is_exact_form, text_to_day
 from breakline.operators.clean import exclude_other_province
 
 ROUTE_KEYS = ["biz_date", "province", "center", "route"]
@@ -33,15 +33,17 @@ def damage_summary(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
     left out.  ``biz_date`` becomes a date.  A null center is its own group.
     """
     other = [k for k in keys if k != "biz_date"]
+    # Grouped by the day text; each exact text is one date, parsed per group.
     return (
         clean.transform(exclude_other_province)
-        .withColumn("biz_date", exact_day("biz_date"))
-        .where(F.col("biz_date").isNotNull())
+        .where(is_exact_form("biz_date"))
         .groupBy("biz_date", *other)
         .agg(
             F.count(F.lit(1)).alias("damaged"),
             F.count_if(F.col("bagged") == F.lit(vocab.LOOSE)).alias("loose"),
         )
+        .withColumn("biz_date", text_to_day("biz_date"))
+        .where(F.col("biz_date").isNotNull())
         .withColumns(share_columns())
     )
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -76,7 +76,10 @@ class Warehouse:
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append rows by column name, creating the table from them if absent."""
         self.create(table, df, partition_by)
-        self._aligned(table, df).write.insertInto(self.name(table))
+        aligned = self._aligned(table, df)
+        if partition_by:
+            aligned = _clustered(aligned, *partition_by)
+        aligned.write.insertInto(self.name(table))
 
     def replace_days(
         self,
@@ -93,14 +96,18 @@ class Warehouse:
         """
         self.create(table, df, [partition])
         aligned = self._aligned(table, df)
-        aligned.write.insertInto(self.name(table), overwrite=True)
         if days is None:
+            _clustered(aligned, partition).write.insertInto(self.name(table), overwrite=True)
             return
         wanted = sorted({str(d) for d in days})
-        present = {
-            str(r[0])
-            for r in aligned.where(F.col(partition).isin(wanted)).select(partition).distinct().collect()
-        }
+        # The days actually written are observed during the write itself; the
+        # set is bounded by the days requested.
+        seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
+        observed = aligned.observe(
+            seen, F.collect_set(F.col(partition).cast("string")).alias("days")
+        )
+        _clustered(observed, partition).write.insertInto(self.name(table), overwrite=True)
+        present = set(seen.get["days"] or [])
         empty_days = [d for d in wanted if d not in present]
         if not empty_days:
             return
@@ -126,5 +133,15 @@ class Warehouse:
         df.write.format("parquet").mode("overwrite").saveAsTable(self.name(table))
 
 
+def _clustered(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows of one partition value brought together before a partitioned write.
+
+    A rebalance (not a plain repartition) lets adaptive execution split a
+    large day into several tasks, so one hot day never lands in a single task
+    while most days still get one file each.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
