@@ -153,3 +153,16 @@ def test_drift_plan_names_both_lists(spark):
 @pytest.mark.parametrize("name,target", [("下车_破损.xlsx", "volume"), ("CCR.xlsx", None), ("ccr_1.csv", "ccr")])
 def test_plan_routes_by_name(spark, name, target):
     assert ingest.plan_files(_catalog(spark, [(name, "xlsx", ["a"])]))[0].target == target
+
+
+def test_bulk_load_to_jdbc_writes_nested_as_json(spark):
+    # An in-process embedded database: no server or port is opened.
+    url = "jdbc:derby:memory:bulkload;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    folder = tempfile.mkdtemp(prefix="bl-bulk-")
+    table = pa.table({"id": [1, 2], "tags": pa.array([["甲", None], None], pa.list_(pa.string())), "v": [1.5, float("nan")]})
+    pq.write_table(table, os.path.join(folder, "1.parquet"))
+    results = loading.bulk_load(spark, [os.path.join(folder, "1.parquet")], "LOADED", jdbc_url=url, jdbc_properties=props)
+    assert [r.status for r in results] == ["loaded"]
+    back = sorted(spark.read.jdbc(url, "LOADED", properties=props).collect(), key=lambda r: r[0])
+    assert [tuple(r) for r in back] == [(1, '["甲",null]', 1.5), (2, None, None)]
