@@ -36,3 +36,18 @@ def distinct_waybills(damage: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
     return rows.groupBy("center", month_text("biz_date").alias("month")).agg(
         F.approx_count_distinct(normalize_waybill("waybill_no"), rsd).alias("waybills")
     )
+
+
+def rate_alerts(route_rates: DataFrame, quantiles: DataFrame) -> DataFrame:
+    """Route rows whose rate exceeds their center's 90th-percentile rate.
+
+    ``quantiles`` has one row per center (from :func:`rate_quantiles`), so
+    the join is many-to-one and adds no rows.
+    """
+    thresholds = quantiles.select("center", "p90")
+    return (
+        route_rates.where(F.col("rate").isNotNull())
+        .join(thresholds, "center")
+        .where(F.col("rate").cast("double") > F.col("p90"))
+        .select("biz_date", "province", "center", "route", "volume", "damaged", "rate", "p90")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breakline import vocab
@@ -65,3 +65,27 @@ def rollup_routes(route_summary_df: DataFrame) -> DataFrame:
         .agg(F.sum("damaged").alias("damaged"), F.sum("loose").alias("loose"))
         .withColumns(share_columns())
     )
+
+
+def severity_mix(clean: DataFrame, keys: Sequence[str] = ("biz_date", "province", "center")) -> DataFrame:
+    """Damage reports per severity label, and its share of the group's reports.
+
+    Same rows as the summaries (exact days, no catch-all or null province);
+    a missing severity counts under its label.  ``share_pct`` is reports *
+    100 / the group's reports, 2 places, halves away from zero.  The group
+    totals come from a window over the already-aggregated rows (a handful of
+    severities per group), not from the raw rows.
+    """
+    other = [k for k in keys if k != "biz_date"]
+    counts = (
+        clean.transform(exclude_other_province)
+        .where(is_exact_form("biz_date"))
+        .groupBy("biz_date", *other, "severity")
+        .agg(F.count(F.lit(1)).alias("reports"))
+        .withColumn("biz_date", text_to_day("biz_date"))
+        .where(F.col("biz_date").isNotNull())
+    )
+    group = Window.partitionBy("biz_date", *other)
+    return counts.withColumn(
+        "share_pct", decimal_ratio("reports", F.sum("reports").over(group), 100, result="decimal(5,2)")
+    )

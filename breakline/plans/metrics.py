@@ -117,3 +117,8 @@ def row_count_audit(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def severity_mix_by_center(spark: SparkSession, base: str) -> DataFrame:
+    """Daily damage reports per severity and their share, per province and center."""
+    return summary.severity_mix(clean_damage_all(spark, base))

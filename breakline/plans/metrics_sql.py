@@ -188,3 +188,16 @@ UNION ALL SELECT 'center_summary', count(*) FROM center_summary
 UNION ALL SELECT 'route_rates', count(*) FROM route_rates
 UNION ALL SELECT 'center_rates', count(*) FROM center_rates"""
 )
+
+SEVERITY_MIX_BY_CENTER_SQL = (
+    with_ctes(CLEAN_DAMAGE_CTE)
+    + """SELECT biz_date, province, center, severity, reports,
+       """
+    + _dec2(_hundredths("reports", "sum(reports) OVER (PARTITION BY biz_date, province, center)", 100), "DECIMAL(5,2)")
+    + """ AS share_pct
+FROM (
+  SELECT biz_date, province, center,
+         CASE WHEN severity = 'NaN' THEN '缺失信息' ELSE severity END AS severity, count(*) AS reports
+  FROM damage_clean WHERE province <> '其他' GROUP BY 1, 2, 3, 4
+)"""
+)

@@ -111,3 +111,9 @@ def approx_distinct_damaged_waybills(spark: SparkSession, base: str) -> DataFram
 def top_routes_by_rate(spark: SparkSession, base: str) -> DataFrame:
     """The ten route rows with the highest damage rate on each business day."""
     return ranking.top_routes(metrics.route_damage_rate(spark, base))
+
+
+def route_rate_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Route-days whose damage rate is above their center's 90th-percentile rate."""
+    route_rates = metrics.route_damage_rate(spark, base)
+    return sketches.rate_alerts(route_rates, sketches.rate_quantiles(route_rates))

@@ -20,6 +20,7 @@ CASES = [
     (metrics.sorted_damage_summary, metrics_sql.SORTED_DAMAGE_SUMMARY_SQL),
     (metrics.sorted_rates, metrics_sql.SORTED_RATES_SQL),
     (metrics.row_count_audit, metrics_sql.ROW_COUNT_AUDIT_SQL),
+    (metrics.severity_mix_by_center, metrics_sql.SEVERITY_MIX_BY_CENTER_SQL),
 ]
 
 

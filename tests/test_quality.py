@@ -85,3 +85,22 @@ def test_match_counts_a_report_under_two_waybills_once(spark):
     ).selectExpr("report_id", "waybill_no", "CAST(reported_at AS timestamp_ntz) AS reported_at")
     got = {r["ccr_id"]: (r["matched_reports"], str(r["first_reported_at"])) for r in complaints.match_damage(ccr, damage).collect()}
     assert got == {1: (2, "2026-01-01 00:00:00"), 2: (1, "2026-01-02 00:00:00"), 3: (0, "None")}
+
+
+def test_rate_alerts_are_above_their_center_threshold(spark, odd):
+    alerts = quality.route_rate_alerts(spark, odd).collect()
+    thresholds = {r["center"]: r["p90"] for r in quality.approx_center_rate_quantiles(spark, odd).collect()}
+    assert alerts
+    for r in alerts:
+        assert r["p90"] == thresholds[r["center"]] and float(r["rate"]) > r["p90"]
+    above = duck(
+        odd,
+        quality_sql.RATE_CHAIN
+        + "SELECT center, count(*) AS n FROM route_rates WHERE rate IS NOT NULL AND center IS NOT NULL GROUP BY center",
+    )
+    sizes = dict(zip(above["center"], above["n"]))
+    per_center = {}
+    for r in alerts:
+        per_center[r["center"]] = per_center.get(r["center"], 0) + 1
+    for c, k in per_center.items():
+        assert k <= 0.1 * sizes[c] + 0.01 * sizes[c] + 1
