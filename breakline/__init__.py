@@ -17,4 +17,4 @@ Subpackages:
 * ``streaming``  -- incremental ingest and streaming counts.
 """
 
-__all__ = ["vocab"]
+__version__ = "0.1.0"
