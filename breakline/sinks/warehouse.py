@@ -133,6 +133,15 @@ class Warehouse:
         df.write.format("parquet").mode("overwrite").saveAsTable(self.name(table))
 
 
+def jdbc_full_refresh(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Replace all rows of an external table, keeping its definition.
+
+    The table is truncated rather than dropped, so its columns, types and
+    grants stay as they are.
+    """
+    df.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
+
+
 def _clustered(df: DataFrame, *columns: str) -> DataFrame:
     """Rows of one partition value brought together before a partitioned write.
 

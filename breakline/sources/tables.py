@@ -41,3 +41,33 @@ def ccr_records(spark: SparkSession, base: str) -> DataFrame:
 
 def export_files(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, EXPORT_FILES)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a whole table of an external database.
+
+    With a numeric ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` range queries run in parallel; without them it is one
+    query.  Callers supply the connection options.
+    """
+    props = dict(properties or {})
+    if partition_column is not None:
+        return spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions,
+            properties=props,
+        )
+    return spark.read.jdbc(url, table, properties=props)

@@ -166,3 +166,19 @@ def test_bulk_load_to_jdbc_writes_nested_as_json(spark):
     assert [r.status for r in results] == ["loaded"]
     back = sorted(spark.read.jdbc(url, "LOADED", properties=props).collect(), key=lambda r: r[0])
     assert [tuple(r) for r in back] == [(1, '["甲",null]', 1.5), (2, None, None)]
+
+
+def test_jdbc_full_refresh_keeps_table_and_partitioned_read(spark):
+    from breakline.sinks.warehouse import jdbc_full_refresh
+    from breakline.sources.tables import read_jdbc_table
+
+    # An in-process embedded database: no server or port is opened.
+    url = "jdbc:derby:memory:refresh;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    first = spark.createDataFrame([(i, f"r{i}") for i in range(10)], "id int, name string")
+    first.write.jdbc(url, "T", mode="overwrite", properties=props)
+    second = spark.createDataFrame([(i, f"s{i}") for i in range(100, 120)], "id int, name string")
+    jdbc_full_refresh(second, url, "T", props)
+    back = read_jdbc_table(spark, url, "T", props, partition_column="id", lower_bound=100, upper_bound=120, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r) for r in back.collect()) == [(i, f"s{i}") for i in range(100, 120)]
