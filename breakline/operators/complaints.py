@@ -78,3 +78,44 @@ def match_damage(ccr: DataFrame, damage: DataFrame) -> DataFrame:
             "first_reported_at",
         )
     )
+
+
+def response_lag(ccr: DataFrame, damage: DataFrame) -> DataFrame:
+    """Time from a parcel's first damage report to its first complaint.
+
+    Both sides are first reduced to one row per normalized waybill (earliest
+    report with its center, earliest complaint), so the join is one-to-one
+    and no waybill forms pairs.  Per center of the first report and month of
+    that report: matched waybills, total and longest lag in seconds, the mean
+    lag in days, and how many complaints came before the report.
+    """
+    reports = (
+        damage.select(normalize_waybill("waybill_no").alias("wb"), "reported_at", "center")
+        .where(F.col("wb").isNotNull() & F.col("reported_at").isNotNull())
+        .groupBy("wb")
+        .agg(F.min(F.struct("reported_at", "center")).alias("first"))
+        .select("wb", F.col("first.reported_at").alias("reported_at"), F.col("first.center").alias("center"))
+        .where(F.col("center").isNotNull())
+    )
+    complaints = (
+        ccr.select(normalize_waybill("waybill_no").alias("wb"), "created_at")
+        .where(F.col("wb").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("wb")
+        .agg(F.min("created_at").alias("created_at"))
+    )
+    lag = F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(F.col("reported_at").cast("timestamp"))
+    return (
+        reports.join(complaints, "wb")
+        .withColumn("lag_seconds", F.floor(lag / F.lit(1_000_000)).cast("bigint"))
+        .groupBy("center", F.date_format("reported_at", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("matched_waybills"),
+            F.sum("lag_seconds").alias("total_lag_seconds"),
+            F.max("lag_seconds").alias("max_lag_seconds"),
+            F.count_if(F.col("lag_seconds") < 0).alias("complaints_before_report"),
+        )
+        .withColumn(
+            "mean_lag_days",
+            F.col("total_lag_seconds").cast("double") / F.col("matched_waybills").cast("double") / F.lit(86400.0),
+        )
+    )

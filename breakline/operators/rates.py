@@ -122,3 +122,22 @@ def center_rates(joined: DataFrame) -> DataFrame:
         .transform(with_change, ["center"])
         .select(*CENTER_RATE_COLUMNS)
     )
+
+
+def weekly_route_rates(route_rates: DataFrame) -> DataFrame:
+    """Route rates per week (weeks start on Monday), from the daily route rows.
+
+    Damage and non-null volume are summed over the week's rows, so damage
+    without volume still counts, as in the center rates; the rate is
+    recomputed from the sums.
+    """
+    return (
+        route_rates.withColumn("week_start", F.date_trunc("week", F.col("biz_date")).cast("date"))
+        .groupBy("province", "center", "route", "week_start")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.sum("volume").alias("volume"),
+            F.sum("damaged").alias("damaged"),
+        )
+        .withColumn("rate", decimal_ratio("damaged", "volume", 100000))
+    )

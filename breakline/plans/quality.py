@@ -117,3 +117,8 @@ def route_rate_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Route-days whose damage rate is above their center's 90th-percentile rate."""
     route_rates = metrics.route_damage_rate(spark, base)
     return sketches.rate_alerts(route_rates, sketches.rate_quantiles(route_rates))
+
+
+def complaint_response_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per center and month: how long after a damage report its complaint came."""
+    return complaints.response_lag(tables.ccr_records(spark, base), tables.damage_reports(spark, base))

@@ -143,3 +143,24 @@ TOP_ROUTES_BY_RATE_SQL = (
   FROM route_rates WHERE rate IS NOT NULL
 ) WHERE rank <= 10"""
 )
+
+COMPLAINT_RESPONSE_LAG_SQL = """
+WITH r AS (
+  SELECT wb, min({'t': reported_at, 'c': center}) AS first FROM (
+    SELECT upper(regexp_replace(waybill_no, '^\\s+|\\s+$', '', 'g')) AS wb, reported_at, center FROM damage_reports
+  ) WHERE wb IS NOT NULL AND reported_at IS NOT NULL GROUP BY wb
+),
+rr AS (SELECT wb, first.t AS reported_at, first.c AS center FROM r WHERE first.c IS NOT NULL),
+c AS (
+  SELECT upper(regexp_replace(waybill_no, '^\\s+|\\s+$', '', 'g')) AS wb, min(created_at) AS created_at
+  FROM ccr_records WHERE waybill_no IS NOT NULL AND created_at IS NOT NULL GROUP BY 1
+),
+j AS (
+  SELECT rr.center, strftime(rr.reported_at, '%Y-%m') AS month,
+         CAST(floor((epoch_us(c.created_at) - epoch_us(rr.reported_at)) / 1000000) AS BIGINT) AS lag
+  FROM rr JOIN c USING (wb)
+)
+SELECT center, month, count(*) AS matched_waybills, CAST(sum(lag) AS BIGINT) AS total_lag_seconds,
+       max(lag) AS max_lag_seconds, count(*) FILTER (WHERE lag < 0) AS complaints_before_report,
+       CAST(sum(lag) AS DOUBLE) / CAST(count(*) AS DOUBLE) / 86400.0 AS mean_lag_days
+FROM j GROUP BY center, month"""

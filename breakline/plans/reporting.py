@@ -83,3 +83,10 @@ def route_report_wide(spark: SparkSession, base: str) -> DataFrame:
 def center_report_wide(spark: SparkSession, base: str) -> DataFrame:
     """Wide center report: keys, center totals, one mean-rate column per day."""
     return reports.pivot_report(metrics.center_damage_rate(spark, base), CENTER_KEYS, "center")
+
+
+def route_rate_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Route damage rates per week, from the daily route rates."""
+    from breakline.operators import rates
+
+    return rates.weekly_route_rates(metrics.route_damage_rate(spark, base))

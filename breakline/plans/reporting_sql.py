@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the report jobs."""
 
-from breakline.plans.metrics_sql import CENTER_CHAIN, RATE_CHAIN
+from breakline.plans.metrics_sql import CENTER_CHAIN, RATE_CHAIN, _dec2, _hundredths
 
 
 def _totals_cte(name: str, rates: str, key: str) -> str:
@@ -61,3 +61,15 @@ SORTED_REPORTS_SQL = (
 FROM (SELECT DISTINCT province, center, route FROM route_rates
       WHERE rate IS NOT NULL AND province IS NOT NULL AND center IS NOT NULL AND route IS NOT NULL)"""
 )
+
+ROUTE_RATE_WEEKLY_SQL = (
+    RATE_CHAIN
+    + """SELECT province, center, route, week_start, days, volume, damaged, """
+    + _dec2(_hundredths("damaged", "volume", 100000))
+    + """ AS rate
+FROM (
+  SELECT province, center, route, CAST(date_trunc('week', biz_date) AS DATE) AS week_start, count(*) AS days,
+         CAST(sum(volume) AS BIGINT) AS volume, CAST(sum(damaged) AS BIGINT) AS damaged
+  FROM route_rates GROUP BY 1, 2, 3, 4
+)"""
+)

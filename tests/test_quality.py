@@ -23,6 +23,7 @@ CASES = [
     (quality.ccr_damage_match, quality_sql.CCR_DAMAGE_MATCH_SQL),
     (quality.ccr_daily_counts, quality_sql.CCR_DAILY_COUNTS_SQL),
     (quality.top_routes_by_rate, quality_sql.TOP_ROUTES_BY_RATE_SQL),
+    (quality.complaint_response_lag, quality_sql.COMPLAINT_RESPONSE_LAG_SQL),
 ]
 
 

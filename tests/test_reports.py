@@ -19,6 +19,7 @@ CASES = [
     (reporting.distinct_report_dates, reporting_sql.DISTINCT_REPORT_DATES_SQL),
     (reporting.month_route_report, reporting_sql.MONTH_ROUTE_REPORT_SQL),
     (reporting.sorted_reports, reporting_sql.SORTED_REPORTS_SQL),
+    (reporting.route_rate_weekly, reporting_sql.ROUTE_RATE_WEEKLY_SQL),
 ]
 
 
