@@ -29,8 +29,11 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
     Rows equal under ``order`` get consecutive positions in some order.
     """
     ensure_checkpoint_dir(df.sparkSession)
+    # A random last key spreads rows that tie on the whole order (for example
+    # many identical copies) over the range partitions instead of one task;
+    # tied rows may take their positions in any order anyway.
     tagged = (
-        df.orderBy(*order)
+        df.orderBy(*order, F.rand(17))
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
