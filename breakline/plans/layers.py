@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,18 @@ LAYER_TABLES = [
 # ---------------------------------------------------------------- layer steps
 
 
+def together(*steps) -> list:
+    """Run independent Spark jobs from separate driver threads and wait for all.
+
+    Spark schedules jobs submitted from several threads side by side, so two
+    writes that do not depend on each other share the cluster instead of
+    queueing.  The first failure is raised once every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def clean_days(
     wh: Warehouse, raw_damage: DataFrame, raw_volume: DataFrame, days: Sequence[str] | None = None
 ) -> None:
@@ -62,15 +75,19 @@ def clean_days(
     else:
         days = list(days)
         dmg, vol = clean.filter_days(raw_damage, days), clean.filter_days(raw_volume, days)
-    wh.replace_days(CLEAN_DAMAGE, clean.clean_damage(dmg), days)
-    wh.replace_days(CLEAN_VOLUME, clean.clean_volume(vol), days)
+    together(
+        lambda: wh.replace_days(CLEAN_DAMAGE, clean.clean_damage(dmg), days),
+        lambda: wh.replace_days(CLEAN_VOLUME, clean.clean_volume(vol), days),
+    )
 
 
 def refresh_summaries(wh: Warehouse) -> None:
     """Rebuild both summary tables from all clean damage rows."""
     clean_damage = wh.read(CLEAN_DAMAGE)
-    wh.full_refresh(ROUTE_SUMMARY, summary.route_summary(clean_damage))
-    wh.full_refresh(CENTER_SUMMARY, summary.center_summary(clean_damage))
+    together(
+        lambda: wh.full_refresh(ROUTE_SUMMARY, summary.route_summary(clean_damage)),
+        lambda: wh.full_refresh(CENTER_SUMMARY, summary.center_summary(clean_damage)),
+    )
 
 
 def refresh_rates(wh: Warehouse) -> None:
@@ -89,8 +106,10 @@ def refresh_rates(wh: Warehouse) -> None:
 
 def publish_reports(wh: Warehouse) -> None:
     """Recreate both wide reports, one column per report day."""
-    wh.replace(ROUTE_REPORT, reports.pivot_report(wh.read(ROUTE_RATES), reporting.ROUTE_KEYS, "route"))
-    wh.replace(CENTER_REPORT, reports.pivot_report(wh.read(CENTER_RATES), reporting.CENTER_KEYS, "center"))
+    together(
+        lambda: wh.replace(ROUTE_REPORT, reports.pivot_report(wh.read(ROUTE_RATES), reporting.ROUTE_KEYS, "route")),
+        lambda: wh.replace(CENTER_REPORT, reports.pivot_report(wh.read(CENTER_RATES), reporting.CENTER_KEYS, "center")),
+    )
 
 
 def refresh_all(wh: Warehouse, raw_damage: DataFrame, raw_volume: DataFrame) -> None:
