@@ -103,7 +103,9 @@ def response_lag(ccr: DataFrame, damage: DataFrame) -> DataFrame:
         .groupBy("wb")
         .agg(F.min("created_at").alias("created_at"))
     )
-    lag = F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(F.col("reported_at").cast("timestamp"))
+    # Difference of two zone-less times, so no session time zone (or its
+    # daylight-saving shifts) enters the lag.
+    lag = F.expr("timestampdiff(MICROSECOND, reported_at, created_at)")
     return (
         reports.join(complaints, "wb")
         .withColumn("lag_seconds", F.floor(lag / F.lit(1_000_000)).cast("bigint"))
