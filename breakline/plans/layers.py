@@ -169,6 +169,7 @@ def stored_day_counts(wh: Warehouse, days: Sequence[str]) -> DataFrame:
 
 
 def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """An empty warehouse in a new folder below the session's work folder."""
     return Warehouse(spark, new_work_dir(spark, name))
 
 
@@ -181,7 +182,9 @@ def _exact_span(raw_damage: DataFrame, raw_volume: DataFrame) -> tuple[str | Non
 
 
 def _latest_day(raw: DataFrame) -> str | None:
-    return _exact_span(raw, raw)[1]
+    """Last exact business day of one raw table."""
+    hi = raw.select(F.max(exact_day("biz_date"))).first()[0]
+    return hi.isoformat() if hi else None
 
 
 def clean_volume_legacy(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breakline.functions import day_text, month_text
-from breakline.operators import ordering, reports
+from breakline.operators import ordering, rates, reports
 from breakline.plans import metrics
 
 ROUTE_KEYS = ["province", "center", "route"]
@@ -87,6 +87,4 @@ def center_report_wide(spark: SparkSession, base: str) -> DataFrame:
 
 def route_rate_weekly(spark: SparkSession, base: str) -> DataFrame:
     """Route damage rates per week, from the daily route rates."""
-    from breakline.operators import rates
-
     return rates.weekly_route_rates(metrics.route_damage_rate(spark, base))
