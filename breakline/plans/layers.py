@@ -107,8 +107,12 @@ def refresh_rates(wh: Warehouse) -> None:
 def publish_reports(wh: Warehouse) -> None:
     """Recreate both wide reports, one column per report day."""
     together(
-        lambda: wh.replace(ROUTE_REPORT, reports.pivot_report(wh.read(ROUTE_RATES), reporting.ROUTE_KEYS, "route")),
-        lambda: wh.replace(CENTER_REPORT, reports.pivot_report(wh.read(CENTER_RATES), reporting.CENTER_KEYS, "center")),
+        lambda: wh.replace(
+            ROUTE_REPORT, reports.pivot_report(wh.read(ROUTE_RATES), reporting.ROUTE_KEYS, "route", reuse=False)
+        ),
+        lambda: wh.replace(
+            CENTER_REPORT, reports.pivot_report(wh.read(CENTER_RATES), reporting.CENTER_KEYS, "center", reuse=False)
+        ),
     )
 
 
@@ -245,8 +249,8 @@ def replace_report_table(spark: SparkSession, base: str) -> DataFrame:
     """
     wh, rr = _rates_warehouse(spark, base, "replace-report")
     month = reporting.month_rates(rr)
-    wh.replace(ROUTE_REPORT, reports.pivot_report(month, reporting.ROUTE_KEYS, "route"))
-    wh.replace(ROUTE_REPORT, reports.pivot_report(rr, reporting.ROUTE_KEYS, "route"))
+    wh.replace(ROUTE_REPORT, reports.pivot_report(month, reporting.ROUTE_KEYS, "route", reuse=False))
+    wh.replace(ROUTE_REPORT, reports.pivot_report(rr, reporting.ROUTE_KEYS, "route", reuse=False))
     return wh.read(ROUTE_REPORT)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breakline.operators import clean, ordering, rates, summary
+from breakline.session import materialize
 from breakline.sources import tables
 
 
@@ -97,17 +98,23 @@ def sorted_rates(spark: SparkSession, base: str) -> DataFrame:
 def row_count_audit(spark: SparkSession, base: str) -> DataFrame:
     """Row counts of the raw tables and of every derived layer, for the run log.
 
-    All counts are taken in one job: each input is reduced to a one-row count
-    and the rows are unioned.
+    The route summary and the joined route rows are computed once
+    (materialized) and the center layers are counted from them: a center
+    summary row is a distinct (day, province, center) of the route summary,
+    a center rate row one of the joined rows.  All counts come back in one
+    job as a union of one-row counts.
     """
+    route_summary = materialize(route_damage_summary(spark, base))
+    joined = materialize(rates.join_volume(route_summary, clean_volume_all(spark, base)))
+    center_keys = ["biz_date", "province", "center"]
     counted = {
         "damage_reports": tables.damage_reports(spark, base),
         "unload_volumes": tables.unload_volumes(spark, base),
         "ccr_records": tables.ccr_records(spark, base),
-        "route_summary": route_damage_summary(spark, base),
-        "center_summary": center_damage_summary(spark, base),
-        "route_rates": route_damage_rate(spark, base),
-        "center_rates": center_damage_rate(spark, base),
+        "route_summary": route_summary,
+        "center_summary": route_summary.select(*center_keys).distinct(),
+        "route_rates": joined,
+        "center_rates": joined.select(*center_keys).distinct(),
     }
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from breakline.operators import audits, complaints, ranking, sketches
 from breakline.operators.clean import exact_day_rows
 from breakline.plans import layers, metrics
+from breakline.session import materialize
 from breakline.sources import tables
 
 
@@ -115,7 +116,7 @@ def top_routes_by_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def route_rate_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Route-days whose damage rate is above their center's 90th-percentile rate."""
-    route_rates = metrics.route_damage_rate(spark, base)
+    route_rates = materialize(metrics.route_damage_rate(spark, base))
     return sketches.rate_alerts(route_rates, sketches.rate_quantiles(route_rates))
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breakline.functions import day_text, month_text
-from breakline.operators import ordering, rates, reports
+from breakline.functions import day_text, exact_day, month_text
+from breakline.operators import clean, ordering, rates, reports, summary
 from breakline.plans import metrics
+from breakline.sources import tables
 
 ROUTE_KEYS = ["province", "center", "route"]
 CENTER_KEYS = ["province", "center"]
@@ -60,13 +61,32 @@ def month_rates(rates: DataFrame, month: str | None = None) -> DataFrame:
     return tagged.join(F.broadcast(latest_month(rates)), "month").drop("month")
 
 
+def latest_summary_month(raw_damage: DataFrame) -> str | None:
+    """The latest ``yyyy-MM`` month holding a summarised damage row.
+
+    One scalar from a two-column scan; the rows it considers are those the
+    summaries keep (exact day, a real province).
+    """
+    rows = clean.exclude_other_province(raw_damage).where(exact_day("biz_date").isNotNull())
+    return rows.select(F.max(F.substring("biz_date", 1, 7))).first()[0]
+
+
 def month_route_report(spark: SparkSession, base: str, month: str | None = None) -> DataFrame:
     """Route report for one calendar month: totals and day rates of that month only.
 
-    ``month`` is ``yyyy-MM``; by default the latest month in the rate table.
+    ``month`` is ``yyyy-MM``; by default the latest month with damage.  A
+    month's rates, day rates and totals depend on that month's rows alone
+    (the day-over-day change is not part of this report), so the month is
+    applied to both raw scans as a prefix filter that the Parquet reader
+    uses to skip data.
     """
-    rates = month_rates(metrics.route_damage_rate(spark, base), month)
-    return reports.report_long(rates, ROUTE_KEYS, "route")
+    raw_damage, raw_volume = tables.damage_reports(spark, base), tables.unload_volumes(spark, base)
+    month = month or latest_summary_month(raw_damage) or ""
+    prefix = F.col("biz_date").startswith(month + "-")
+    dmg = clean.clean_damage(clean.exact_day_rows(raw_damage.where(prefix)))
+    vol = clean.clean_volume(clean.exact_day_rows(raw_volume.where(prefix)))
+    route_rates = rates.route_rates(rates.join_volume(summary.route_summary(dmg), vol))
+    return reports.report_long(route_rates, ROUTE_KEYS, "route")
 
 
 def sorted_reports(spark: SparkSession, base: str) -> DataFrame:

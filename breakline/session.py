@@ -72,3 +72,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    For aggregated results read by more than one branch of a plan: without
+    it each branch would repeat the scans and shuffles that produced them.
+    The copy is reliable (it survives lost executors), unlike a cache.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
