@@ -25,7 +25,8 @@ def late_rows_backfill_days(spark: SparkSession, base: str) -> DataFrame:
     The late days (at most one per calendar day) are collected, handed to
     the backfill, and the audit rows are returned.
     """
-    late = late_day_rows(spark, base)
+    # Small (one row per table and day) and read twice: kept rather than recomputed.
+    late = materialize(late_day_rows(spark, base))
     days = sorted({r["biz_date"].isoformat() for r in late.select("biz_date").distinct().collect()})
     wh = layers.fresh_warehouse(spark, "late-backfill")
     layers.backfill_days(wh, tables.damage_reports(spark, base), tables.unload_volumes(spark, base), days)
