@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breakline.functions import is_exact_form, normalize_waybill, text_to_day
+from breakline.session import materialize
 
 
 def daily_counts(ccr: DataFrame) -> DataFrame:
@@ -33,10 +34,12 @@ def match_damage(ccr: DataFrame, damage: DataFrame) -> DataFrame:
     reports seen under several waybills are counted once more in a small
     correction pass restricted to orders that carry several waybills.
     """
-    orders = ccr.select("ccr_id", normalize_waybill("waybill_no").alias("wb"))
-    order_wb = orders.where(F.col("wb").isNotNull()).distinct()
+    # Both intermediate aggregates feed two branches each; they are kept once
+    # so that each raw table is scanned and shuffled once.
+    orders = materialize(ccr.select("ccr_id", normalize_waybill("waybill_no").alias("wb")).distinct())
+    order_wb = orders.where(F.col("wb").isNotNull())
 
-    reports = (
+    reports = materialize(
         damage.select("report_id", normalize_waybill("waybill_no").alias("wb"), "reported_at")
         .where(F.col("wb").isNotNull())
         .groupBy("wb", "report_id")
@@ -68,7 +71,7 @@ def match_damage(ccr: DataFrame, damage: DataFrame) -> DataFrame:
         .agg(F.sum("extra").alias("extra"))
     )
 
-    all_orders = ccr.select("ccr_id").distinct()
+    all_orders = orders.select("ccr_id").distinct()
     return (
         all_orders.join(summed, "ccr_id", "left")
         .join(overcount, "ccr_id", "left")
