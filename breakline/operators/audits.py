@@ -170,21 +170,27 @@ def non_exact_rows(raw: DataFrame) -> DataFrame:
 def reassigned_centers(clean_damage_rows: DataFrame) -> DataFrame:
     """Centers seen under two or more provinces, with the provinces and days.
 
-    ``clean_damage_rows`` are raw rows of exact days.  Provinces are reduced
-    to distinct (center, province) pairs first, so each center's list is
-    bounded by the number of provinces, not by its rows.
+    ``clean_damage_rows`` are raw rows of exact days.  One pass: rows are
+    first reduced to (center, province) pairs with their first and last day,
+    so each center's province list is bounded by the number of provinces,
+    not by its rows; a null province counts toward the days only.
     """
-    rows = clean_damage_rows.withColumn("biz_date", exact_day("biz_date")).where(F.col("center").isNotNull())
-    days = rows.groupBy("center").agg(F.min("biz_date").alias("first_day"), F.max("biz_date").alias("last_day"))
-    provinces = (
-        rows.where(F.col("province").isNotNull())
-        .select("center", "province")
-        .distinct()
-        .groupBy("center")
-        .agg(F.sort_array(F.collect_list("province")).alias("provinces"))
+    pairs = (
+        clean_damage_rows.where(F.col("center").isNotNull())
+        .withColumn("biz_date", exact_day("biz_date"))
+        .groupBy("center", "province")
+        .agg(F.min("biz_date").alias("first_day"), F.max("biz_date").alias("last_day"))
+    )
+    return (
+        pairs.groupBy("center")
+        .agg(
+            F.sort_array(F.collect_list("province")).alias("provinces"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
         .where(F.size("provinces") >= 2)
+        .select("center", "provinces", "first_day", "last_day")
     )
-    return provinces.join(days, "center").select("center", "provinces", "first_day", "last_day")
 
 
 def route_key_collisions(pairs: DataFrame) -> DataFrame:
