@@ -102,3 +102,17 @@ def test_full_refresh_keeps_definition(spark, small):
         "struct<biz_date:date,province:string,center:string,route:string,"
         "damaged:bigint,loose:bigint,loose_pct:decimal(5,2)>"
     )
+
+
+def test_clean_day_from_as_of_is_yesterday(spark, small):
+    got = {r["table"]: r["rows_written"] for r in layers.clean_day_to_dwd(spark, small, as_of="2025-12-02").collect()}
+    want = duck(
+        small,
+        "SELECT 'damage' AS t, count(*) AS n FROM damage_reports WHERE biz_date = '2025-12-01' "
+        "UNION ALL SELECT 'volume', count(*) FROM unload_volumes WHERE biz_date = '2025-12-01'",
+    )
+    assert got == dict(zip(want["t"], want["n"]))
+
+
+def test_backfill_reversed_range_writes_nothing(spark, small):
+    assert layers.backfill_clean_range(spark, small, start="2025-12-05", end="2025-12-01").count() == 0

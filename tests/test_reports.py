@@ -178,3 +178,10 @@ def test_split_names_collide_unless_center_matched(spark):
     strict_join = rates.join_volume(summ, clean.clean_volume(volume), match_center=True).collect()
     assert loose_join[0]["volume"] == 1000
     assert strict_join[0]["volume"] is None
+
+
+def test_month_report_for_a_given_month(spark, odd):
+    sql = reporting_sql.MONTH_ROUTE_REPORT_SQL.replace(
+        "(SELECT max(strftime(biz_date, '%Y-%m')) FROM route_rates)", "'2025-12'"
+    )
+    assert_same(reporting.month_route_report(spark, odd, month="2025-12"), duck(odd, sql))
