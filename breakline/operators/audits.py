@@ -153,6 +153,10 @@ def missing_value_profile(raw: DataFrame, columns: Sequence[str] = tuple(vocab.L
     )
 
 
+# The forms business-day text can take, from the exact clean form to unreadable.
+DATE_FORMS = ["exact", "loose", "null", "bad"]
+
+
 def date_forms(raw: DataFrame, table: str) -> DataFrame:
     """Rows per form of business-day text ('exact', 'loose', 'null', 'bad')."""
     return (

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from breakline.functions import date_form
 from breakline.operators import audits, complaints, ranking, sketches
 from breakline.operators.clean import exact_day_rows
 from breakline.plans import layers, metrics
@@ -61,8 +62,10 @@ def missing_value_profile(spark: SparkSession, base: str) -> DataFrame:
 def date_form_audit(spark: SparkSession, base: str) -> DataFrame:
     """Rows per form of business-day text in each raw table.
 
-    Rows that are not exact are also written to one quarantine table per raw
-    table, with their form, so they can be inspected and fixed.
+    Rows that are not exact are written to one quarantine table per raw
+    table, with their form, so they can be inspected and fixed.  The counts
+    of every form are observed during that same write, so each raw table is
+    read once.
     """
     raws = {
         tables.DAMAGE: tables.damage_reports(spark, base),
@@ -70,12 +73,17 @@ def date_form_audit(spark: SparkSession, base: str) -> DataFrame:
         tables.COMPLAINTS: tables.ccr_records(spark, base),
     }
     wh = layers.fresh_warehouse(spark, "quarantine")
-    out = None
+    counts = []
     for name, raw in raws.items():
-        wh.append(f"quarantine_{name}", audits.non_exact_rows(raw))
-        counts = audits.date_forms(raw, name)
-        out = counts if out is None else out.unionByName(counts)
-    return out
+        formed = raw.withColumn("date_form", date_form("biz_date"))
+        # The table is created first, so that the write below is the one
+        # action the observation sees.
+        wh.create(f"quarantine_{name}", formed)
+        seen = Observation(f"forms_{name}")
+        observed = formed.observe(seen, *[F.count_if(F.col("date_form") == f).alias(f) for f in audits.DATE_FORMS])
+        wh.append(f"quarantine_{name}", observed.where(F.col("date_form") != "exact"))
+        counts += [(name, f, n) for f, n in seen.get.items() if n > 0]
+    return spark.createDataFrame(counts, "table_name string, form string, rows bigint")
 
 
 def province_reassigned_centers(spark: SparkSession, base: str) -> DataFrame:
