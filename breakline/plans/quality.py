@@ -59,20 +59,13 @@ def missing_value_profile(spark: SparkSession, base: str) -> DataFrame:
     return audits.missing_value_profile(tables.damage_reports(spark, base))
 
 
-def date_form_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Rows per form of business-day text in each raw table.
+def quarantine_dates(wh, raws: dict[str, DataFrame]) -> DataFrame:
+    """Write each raw table's rows that are not exact to ``quarantine_<name>``.
 
-    Rows that are not exact are written to one quarantine table per raw
-    table, with their form, so they can be inspected and fixed.  The counts
-    of every form are observed during that same write, so each raw table is
-    read once.
+    Returns rows per form of business-day text for every table, counted by
+    an observation on that same write, so each raw table is read once.
     """
-    raws = {
-        tables.DAMAGE: tables.damage_reports(spark, base),
-        tables.VOLUME: tables.unload_volumes(spark, base),
-        tables.COMPLAINTS: tables.ccr_records(spark, base),
-    }
-    wh = layers.fresh_warehouse(spark, "quarantine")
+    spark = wh.spark
     counts = []
     for name, raw in raws.items():
         formed = raw.withColumn("date_form", date_form("biz_date"))
@@ -86,6 +79,20 @@ def date_form_audit(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, form string, rows bigint")
 
 
+def date_form_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per form of business-day text in each raw table, quarantining the rest.
+
+    Rows that are not exact never reach the clean layer; they are written to
+    one quarantine table per raw table, with their form, to be inspected.
+    """
+    raws = {
+        tables.DAMAGE: tables.damage_reports(spark, base),
+        tables.VOLUME: tables.unload_volumes(spark, base),
+        tables.COMPLAINTS: tables.ccr_records(spark, base),
+    }
+    return quarantine_dates(layers.fresh_warehouse(spark, "quarantine"), raws)
+
+
 def province_reassigned_centers(spark: SparkSession, base: str) -> DataFrame:
     """Centers seen under more than one province."""
     return audits.reassigned_centers(exact_day_rows(tables.damage_reports(spark, base)))

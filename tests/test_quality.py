@@ -105,3 +105,17 @@ def test_rate_alerts_are_above_their_center_threshold(spark, odd):
         per_center[r["center"]] = per_center.get(r["center"], 0) + 1
     for c, k in per_center.items():
         assert k <= 0.1 * sizes[c] + 0.01 * sizes[c] + 1
+
+
+def test_quarantine_holds_every_row_that_is_not_exact(spark, odd):
+    import tempfile
+
+    from breakline.sinks.warehouse import Warehouse
+    from breakline.sources import tables
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="bl-wh-"))
+    counts = quality.quarantine_dates(wh, {"damage_reports": tables.damage_reports(spark, odd)}).collect()
+    by_form = {r["form"]: r["rows"] for r in counts}
+    stored = wh.read("quarantine_damage_reports")
+    assert stored.count() == sum(n for f, n in by_form.items() if f != "exact") > 0
+    assert {r[0] for r in stored.select("date_form").distinct().collect()} <= {"loose", "null", "bad"}
