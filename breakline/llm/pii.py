@@ -103,18 +103,17 @@ def estimate_truth(ballots: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, n
     """Probability that each candidate is personal, and each labeler's reliability.
 
     Expectation-maximisation over ``ballots`` (candidates by labelers, -1
-    abstains).  Reliability is the chance that a vote is right, held between
-    0.55 and 0.99 so that the labels keep their meaning.
+    abstains).  Both truths are equally likely beforehand.  Reliability is the
+    chance that a vote is right, held between 0.55 and 0.99 so that the labels
+    keep their meaning.
     """
     right = np.full(ballots.shape[1], 0.8)
-    share = 0.5
     for _ in range(rounds):
         for_true = np.where(ballots == 1, np.log(right), np.where(ballots == 0, np.log(1 - right), 0)).sum(axis=1)
         for_false = np.where(ballots == 0, np.log(right), np.where(ballots == 1, np.log(1 - right), 0)).sum(axis=1)
-        chance = 1 / (1 + np.exp(np.clip(for_false - for_true + np.log((1 - share) / share), -30, 30)))
+        chance = 1 / (1 + np.exp(np.clip(for_false - for_true, -30, 30)))
         agreed = np.where(ballots == 1, chance[:, None], np.where(ballots == 0, 1 - chance[:, None], 0)).sum(axis=0)
         right = np.clip((agreed + 4) / ((ballots >= 0).sum(axis=0) + 5), 0.55, 0.99)
-        share = float(np.clip(chance.mean(), 0.05, 0.95))
     return chance, right
 
 
