@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breakline.llm import mixing, packing, pii, quality, secrets, sentence_dedup, simhash, spans, toxicity, vector_search
+from breakline.llm import mixing, packing, pii, quality, secrets, sentence_dedup, simhash, spans, suffix_dedup, toxicity, vector_search
 from breakline.llm.columns import bounded_sample
 
 #: Documents on which the secret and personal-data classifiers are fitted.
@@ -125,3 +125,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that an earlier document has."""
     return sentence_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 200-byte strings that recur."""
+    rows = suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents"), length=200)
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
