@@ -86,19 +86,19 @@ def contexts(text: bytes, length: int = LENGTH, gram: int = GRAM) -> np.ndarray:
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order and ranks, by Larsson-Sadakane refinement.
 
-    Suffixes start out sorted by eight bytes.  Each round sorts the groups that
+    Suffixes start out sorted by seven bytes.  Each round sorts the groups that
     are still tied by the rank of the suffix behind the compared part, which
     doubles the part; settled suffixes are never touched again.
     """
     size = len(text)
     key = np.zeros(size, np.uint64)
-    for i in range(8):
-        key <<= np.uint64(8)
-        key[: size - i] |= text[i:].astype(np.uint64)
+    for i in range(7):  # nine bits a byte, as the end of the text differs from byte 0
+        key <<= np.uint64(9)
+        key[: max(0, size - i)] |= text[i:].astype(np.uint64) + np.uint64(1)
     order = np.argsort(key, kind="stable")
     rank = np.empty(size + 1, np.int64)
     rank[size] = -1  # the end of the text comes before everything
-    reach, places = 8, np.arange(size)
+    reach, places = 7, np.arange(size)
     sorted_key = key[order]
     while len(places):
         fresh = np.append(True, sorted_key[1:] != sorted_key[:-1])
@@ -156,10 +156,11 @@ def repeated_strings(parts: list[bytes], length: int) -> tuple[np.ndarray, np.nd
 SHARD_CONTEXTS = 1000
 #: Bytes of contexts that a shard holds on average.
 SHARD_BYTES = 1_000_000
-_FOUND = "key long, first int, end int, hash long"
+#: A list of runs (``range`` null), or of strings whose hashes fall in a range.
+_FOUND = "range long, key array<long>, first array<long>, hash array<long>, end array<long>"
 
 
-def _sort_shard(table: pa.Table, length: int) -> pa.Table:
+def _sort_shard(table: pa.Table, length: int, ranges: int) -> pa.Table:
     """Repeated runs of one shard, and the strings that other shards may have."""
     parts = table.column("part").to_pylist()
     sizes = np.array([len(p) for p in parts])
@@ -172,26 +173,30 @@ def _sort_shard(table: pa.Table, length: int) -> pa.Table:
     rows = rows[np.argsort(place[rows])]
     new = np.append(True, (np.diff(place[rows]) > 1) | (np.diff(own[rows]) > 0))[: len(rows)]
     last = np.append(new[1:], True)[: len(rows)]
-    runs = (keys[own[rows[new]]], start[rows[new]], start[rows[last]] + length, np.zeros(new.sum(), np.int64))
+    runs = [None, keys[own[rows[new]]], start[rows[new]], [], start[rows[last]] + length]
     asked = np.flatnonzero(first & split[own])
-    text = Hashes(b"".join(parts)) if len(asked) else None
-    hashes = text.of(place[asked], place[asked] + length).view(np.int64) if len(asked) else np.empty(0, np.int64)
-    listed = (keys[own[asked]], start[asked], start[asked] + length, hashes)
-    columns = [np.concatenate(x) for x in zip(runs, listed)]
-    absent = np.concatenate((np.ones(len(runs[0]), bool), np.zeros(len(asked), bool)))
-    return _found(*columns[:3], pa.array(columns[3], pa.int64(), mask=absent))
+    if not len(asked):
+        return _lists([runs])
+    hashes = Hashes(b"".join(parts)).of(place[asked], place[asked] + length)
+    turn = np.argsort(hashes)
+    hashes, asked = hashes[turn], asked[turn]
+    borders = np.flatnonzero(np.diff(hashes // np.uint64(2**64 // ranges + 1))) + 1
+    pieces = zip(*(np.split(x, borders) for x in (keys[own[asked]], start[asked], hashes)))
+    found = [[int(h[0]) // (2**64 // ranges + 1), k, f, h.view(np.int64), f + length] for k, f, h in pieces]
+    return _lists([runs, *found])
 
 
-def _found(key, first, end, hashes) -> pa.Table:
-    return pa.table({"key": pa.array(key, pa.int64()), "first": pa.array(first, pa.int32()), "end": pa.array(end, pa.int32()), "hash": hashes})
+def _lists(rows: list[list]) -> pa.Table:
+    names, kinds = ("range", "key", "first", "hash", "end"), (pa.int64(), *[pa.list_(pa.int64())] * 4)
+    return pa.table({n: pa.array(c, t) for n, c, t in zip(names, zip(*rows), kinds)})
 
 
 def _merge_lists(table: pa.Table) -> pa.Table:
     """Strings that the lists of two or more shards hold, by binary search."""
-    hashes = table.column("hash").to_numpy()
+    key, first, hashes, end = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("key", "first", "hash", "end"))
     merged = np.sort(hashes)
     twice = np.searchsorted(merged, hashes, side="right") - np.searchsorted(merged, hashes, side="left") > 1
-    return table.select(["key", "first", "end", "hash"]).filter(pa.array(twice))
+    return _lists([[None, key[twice], first[twice], [], end[twice]]])
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,13 +224,14 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     counts = every.groupBy("minimizer").agg(
         F.count(F.lit(1)).alias("n"), (F.min("context") == F.max("context")).alias("alike")
     )
-    shared = counts.filter("n > 1").select("minimizer", "alike")
+    shared = materialize(counts.filter("n > 1").select("minimizer", "alike"))
     met = materialize(every.join(shared, "minimizer"))
     counted = met.filter("not alike").groupBy("minimizer", "context").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.col("key")).alias("key"), F.min_by("place", "key").alias("place")
     )
     single = materialize(counted)
-    crowd = single.groupBy("minimizer").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > SHARD_CONTEXTS)
+    members = single.groupBy("minimizer").agg(F.count(F.lit(1)).alias("members"))
+    crowd = materialize(members.filter(F.col("members") > SHARD_CONTEXTS))
     total = single.agg(F.coalesce(F.sum(F.expr("(place & 4294967295) - (place >> 32)")), F.lit(0))).first()[0]
     salt = F.coalesce(F.pmod("context", F.ceil(F.col("members") / SHARD_CONTEXTS)), F.lit(0))
     wanted = single.join(crowd, "minimizer", "left").select(
@@ -240,15 +246,17 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = texts.join(wanted.groupBy("key").agg(F.collect_list("wanted").alias("wanted")), "key").mapInArrow(
         _cut_contexts, "shard long, split boolean, key long, first int, part binary"
     )
-    found = materialize(cut.groupBy("shard").applyInArrow(lambda t: _sort_shard(t, length), _FOUND))
-    lists = found.filter("hash is not null").withColumn("range", F.pmod("hash", F.lit(1 + total // SHARD_BYTES)))
-    merged = lists.groupBy("range").applyInArrow(_merge_lists, _FOUND)
+    ranges = 1 + total // SHARD_BYTES
+    found = materialize(cut.groupBy("shard").applyInArrow(lambda t: _sort_shard(t, length, ranges), _FOUND))
+    merged = found.filter("range is not null").groupBy("range").applyInArrow(_merge_lists, _FOUND)
+    sorted_out = found.filter("range is null").unionByName(merged)
+    runs = sorted_out.select(F.inline(F.arrays_zip("key", "first", "end")))
     equal = single.filter("n > 1").select("minimizer", "context")
     alike = met.filter("alike").select("key", "place").unionByName(
         met.filter("not alike").join(equal, ["minimizer", "context"]).select("key", "place")
     )
     settled = alike.selectExpr("key", "cast(place >> 32 as int) first", "cast(place & 4294967295 as int) end")
-    return settled.unionByName(found.filter("hash is null").drop("hash")).unionByName(merged.drop("hash"))
+    return settled.unionByName(runs.selectExpr("key", "cast(first as int) first", "cast(end as int) end"))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
