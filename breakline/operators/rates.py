@@ -135,7 +135,7 @@ def weekly_route_rates(route_rates: DataFrame) -> DataFrame:
         route_rates.withColumn("week_start", F.date_trunc("week", F.col("biz_date")).cast("date"))
         .groupBy("province", "center", "route", "week_start")
         .agg(
-            F.count(F.lit(1)).alias("days"),
+            F.countDistinct("biz_date").alias("days"),
             F.sum("volume").alias("volume"),
             F.sum("damaged").alias("damaged"),
         )

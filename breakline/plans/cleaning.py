@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from breakline import vocab
 from breakline.functions import exact_day, fill_label, loose_day, route_key, route_key_strict
 from breakline.operators import clean
+from breakline.plans import layers
 from breakline.sources import tables
 
 
@@ -75,8 +76,13 @@ def exclude_other_province(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_business_date(spark: SparkSession, base: str) -> DataFrame:
-    """Every damage row's business day read as a date, and whether it parsed."""
+    """Every damage row's business day read as a date, and whether it parsed.
+
+    Whole rows whose day does not parse are written to a quarantine table.
+    """
     raw = tables.damage_reports(spark, base)
+    unread = raw.where(loose_day("biz_date").isNull())
+    layers.fresh_warehouse(spark, "dates").append("quarantine_damage_reports", unread)
     return raw.select(
         "report_id", "biz_date", loose_day("biz_date").alias("biz_day")
     ).withColumn("valid", F.col("biz_day").isNotNull())

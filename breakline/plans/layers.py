@@ -302,7 +302,7 @@ def backfill_clean_range(
     apply.  Returns rows stored per requested day and clean table.
     """
     raw_damage, raw_volume = tables.damage_reports(spark, base), tables.unload_volumes(spark, base)
-    if start is None and as_of is None:
+    if start is None and end is None and as_of is None:
         start, end = _exact_span(raw_damage, raw_volume)
         if start is None:
             return spark.createDataFrame([], "day date, table string, rows_written bigint")

@@ -128,4 +128,4 @@ def row_count_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def severity_mix_by_center(spark: SparkSession, base: str) -> DataFrame:
     """Daily damage reports per severity and their share, per province and center."""
-    return summary.severity_mix(clean_damage_all(spark, base))
+    return summary.severity_mix(clean_damage_all(spark, base, fill_null=True))

@@ -197,7 +197,7 @@ SEVERITY_MIX_BY_CENTER_SQL = (
     + """ AS share_pct
 FROM (
   SELECT biz_date, province, center,
-         CASE WHEN severity = 'NaN' THEN '缺失信息' ELSE severity END AS severity, count(*) AS reports
+         CASE WHEN severity = 'NaN' OR severity IS NULL THEN '缺失信息' ELSE severity END AS severity, count(*) AS reports
   FROM damage_clean WHERE province <> '其他' GROUP BY 1, 2, 3, 4
 )"""
 )

@@ -68,7 +68,7 @@ ROUTE_RATE_WEEKLY_SQL = (
     + _dec2(_hundredths("damaged", "volume", 100000))
     + """ AS rate
 FROM (
-  SELECT province, center, route, CAST(date_trunc('week', biz_date) AS DATE) AS week_start, count(*) AS days,
+  SELECT province, center, route, CAST(date_trunc('week', biz_date) AS DATE) AS week_start, count(DISTINCT biz_date) AS days,
          CAST(sum(volume) AS BIGINT) AS volume, CAST(sum(damaged) AS BIGINT) AS damaged
   FROM route_rates GROUP BY 1, 2, 3, 4
 )"""

@@ -100,28 +100,19 @@ class Warehouse:
             _clustered(aligned, partition).write.insertInto(self.name(table), overwrite=True)
             return
         wanted = sorted({str(d) for d in days})
-        # The days actually written are observed during the write itself; the
-        # set is bounded by the days requested.
-        seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
-        observed = aligned.observe(
-            seen, F.collect_set(F.col(partition).cast("string")).alias("days")
-        )
-        _clustered(observed, partition).write.insertInto(self.name(table), overwrite=True)
-        present = set(seen.get["days"] or [])
-        empty_days = [d for d in wanted if d not in present]
-        if not empty_days:
-            return
-        schema = self.read(table).schema
-        data_cols = [f for f in schema.fields if f.name != partition]
-        view = f"empty_{uuid.uuid4().hex[:12]}"
-        self.spark.createDataFrame([], schema).createOrReplaceTempView(view)
-        cols = ", ".join(f"`{f.name}`" for f in data_cols)
-        for day in empty_days:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (`{partition}` = '{_quote(day)}') "
-                f"SELECT {cols} FROM {view}"
+        present: set[str] = set()
+        if not aligned.isEmpty():
+            # The days actually written are observed during the write itself; the
+            # set is bounded by the days requested.
+            seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
+            observed = aligned.observe(
+                seen, F.collect_set(F.col(partition).cast("string")).alias("days")
             )
-        self.spark.catalog.dropTempView(view)
+            _clustered(observed, partition).write.insertInto(self.name(table), overwrite=True)
+            present = set(seen.get["days"])
+        cleared = [f"PARTITION (`{partition}` = '{_quote(d)}')" for d in wanted if d not in present]
+        if cleared:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {', '.join(cleared)}")
 
     def full_refresh(self, table: str, df: DataFrame) -> None:
         """Replace all rows, keeping the table's definition (create if absent)."""
