@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from breakline.functions.names import SPACE_CLASS
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,4 +32,4 @@ def normalize_waybill(c) -> Column:
 
     Null stays null, so a missing waybill matches nothing.
     """
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(_col(c), rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$", ""))

@@ -56,28 +56,22 @@ def late_rows(raw: DataFrame, table: str) -> DataFrame:
 def duplicate_audit(raw: DataFrame, key: str = "report_id", file_col: str = "source_file") -> DataFrame:
     """Per export file: rows, exact repeats, and keys also seen in another file.
 
-    Whole rows compare with nulls equal.  The cross-file count is taken over
-    distinct (key, file) pairs, windowed by key, so no key's rows meet in one
-    task: a key appears in as many pairs as files that carry it.
+    Whole rows compare with nulls equal.  The table is read once: copies are
+    counted per distinct row, then per (key, file) pair.  Files are counted
+    over those pairs, so no key's rows meet in one task: a key appears in as
+    many pairs as files that carry it.
     """
-    totals = raw.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = raw.distinct().groupBy(file_col).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    pairs = raw.select(key, file_col).distinct()
-    files_per_key = Window.partitionBy(key)
-    cross = (
-        pairs.withColumn("files", F.count(F.lit(1)).over(files_per_key))
-        .where(F.col("files") > 1)
-        .groupBy(file_col)
-        .agg(F.count(F.lit(1)).alias("cross_file_reports"))
-    )
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    pairs = copies.groupBy(key, file_col).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    files = F.count(F.lit(1)).over(Window.partitionBy(key))
     return (
-        totals.join(distinct_rows, file_col)
-        .join(cross, file_col, "left")
-        .select(
-            file_col,
-            "rows",
-            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-            F.coalesce("cross_file_reports", F.lit(0)).cast("bigint").alias("cross_file_reports"),
+        pairs.withColumn("shared", F.col(key).isNotNull() & (files > 1))
+        .where(F.col(file_col).isNotNull())
+        .groupBy(file_col)
+        .agg(
+            F.sum("rows").alias("rows"),
+            (F.sum("rows") - F.sum("distinct_rows")).alias("repeated_rows"),
+            F.count_if("shared").alias("cross_file_reports"),
         )
     )
 

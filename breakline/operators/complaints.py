@@ -32,7 +32,9 @@ def match_damage(ccr: DataFrame, damage: DataFrame) -> DataFrame:
     and each order takes the sum over its waybills.  A report filed under two
     of one order's waybills would be counted twice by that sum, so the rare
     reports seen under several waybills are counted once more in a small
-    correction pass restricted to orders that carry several waybills.
+    correction pass restricted to orders that carry several waybills.  Orders
+    with equal waybills, and reports with equal waybills, go through that pass
+    as one, so a placeholder waybill in wide use does not pair them all.
     """
     # Both intermediate aggregates feed two branches each; they are kept once
     # so that each raw table is scanned and shuffled once.
@@ -55,20 +57,18 @@ def match_damage(ccr: DataFrame, damage: DataFrame) -> DataFrame:
     )
 
     # Reports filed under more than one waybill, and orders with more than one waybill.
-    multi_reports = (
-        reports.groupBy("report_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).select("report_id")
-    )
-    shared = reports.join(multi_reports, "report_id", "left_semi").select("wb", "report_id")
-    multi_orders = (
-        order_wb.groupBy("ccr_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).select("ccr_id")
-    )
+    like_reports = _equal_waybills(reports, "report_id").groupBy("first").agg(F.count(F.lit(1)).alias("alike"))
+    shared = reports.join(like_reports, reports["report_id"] == like_reports["first"]).select("wb", "report_id", "alike")
+    like_orders = materialize(_equal_waybills(order_wb, "ccr_id"))
     overcount = (
-        order_wb.join(multi_orders, "ccr_id", "left_semi")
+        order_wb.join(like_orders.where("ccr_id = first").select("ccr_id"), "ccr_id", "left_semi")
         .join(shared, "wb")
-        .groupBy("ccr_id", "report_id")
-        .agg((F.count(F.lit(1)) - 1).alias("extra"))
-        .groupBy("ccr_id")
+        .groupBy("ccr_id", "report_id", "alike")
+        .agg(((F.count(F.lit(1)) - 1) * F.col("alike")).alias("extra"))
+        .groupBy(F.col("ccr_id").alias("first"))
         .agg(F.sum("extra").alias("extra"))
+        .join(like_orders, "first")
+        .select("ccr_id", "extra")
     )
 
     all_orders = orders.select("ccr_id").distinct()
@@ -83,6 +83,26 @@ def match_damage(ccr: DataFrame, damage: DataFrame) -> DataFrame:
     )
 
 
+def _equal_waybills(rows: DataFrame, owner: str) -> DataFrame:
+    """Owners of several waybills, each with the first owner of the same ones.
+
+    ``rows`` holds distinct (owner, ``wb``) pairs.  Sets are told apart by their
+    size and 128 bits of hash, so no list of waybills is built.
+    """
+    sets = (
+        rows.where(F.col(owner).isNotNull())
+        .groupBy(owner)
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.bit_xor(F.xxhash64("wb")).alias("low"),
+            F.bit_xor(F.xxhash64(F.lit(1), "wb")).alias("high"),
+        )
+        .where(F.col("size") > 1)
+    )
+    firsts = sets.groupBy("size", "low", "high").agg(F.min(owner).alias("first"))
+    return sets.join(firsts, ["size", "low", "high"]).select(owner, "first")
+
+
 def response_lag(ccr: DataFrame, damage: DataFrame) -> DataFrame:
     """Time from a parcel's first damage report to its first complaint.
 

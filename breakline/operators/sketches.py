@@ -13,8 +13,9 @@ from breakline.functions import exact_day, month_text, normalize_waybill
 
 # Quantile sketch accuracy: the rank error is at most n / ACCURACY.
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketch's size: an error of about 0.8%
+# for large groups, and next to none for small ones.
+DISTINCT_SKETCH_BITS = 14
 
 
 def rate_quantiles(route_rates: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -28,13 +29,13 @@ def rate_quantiles(route_rates: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def distinct_waybills(damage: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_waybills(damage: DataFrame, bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
     """Approximate distinct damaged waybills per center and month of exact days."""
     rows = damage.withColumn("biz_date", exact_day("biz_date")).where(
         F.col("biz_date").isNotNull() & F.col("center").isNotNull()
     )
     return rows.groupBy("center", month_text("biz_date").alias("month")).agg(
-        F.approx_count_distinct(normalize_waybill("waybill_no"), rsd).alias("waybills")
+        F.hll_sketch_estimate(F.hll_sketch_agg(normalize_waybill("waybill_no"), bits)).alias("waybills")
     )
 
 

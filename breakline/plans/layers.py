@@ -13,6 +13,7 @@ warehouse below the session's work folder and return what the job wrote.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,6 +27,8 @@ from breakline.session import new_work_dir
 from breakline.sinks.warehouse import Warehouse
 from breakline.sources import tables
 
+log = logging.getLogger(__name__)
+
 CLEAN_DAMAGE = "clean_damage"
 CLEAN_VOLUME = "clean_volume"
 ROUTE_SUMMARY = "route_summary"
@@ -81,13 +84,21 @@ def clean_days(
     )
 
 
-def refresh_summaries(wh: Warehouse) -> None:
-    """Rebuild both summary tables from all clean damage rows."""
-    clean_damage = wh.read(CLEAN_DAMAGE)
-    together(
-        lambda: wh.full_refresh(ROUTE_SUMMARY, summary.route_summary(clean_damage)),
-        lambda: wh.full_refresh(CENTER_SUMMARY, summary.center_summary(clean_damage)),
-    )
+def clean_all_damage(wh: Warehouse, raw_damage: DataFrame) -> None:
+    """Clean every exact business day of the damage rows alone."""
+    wh.replace_days(CLEAN_DAMAGE, clean.clean_damage(clean.exact_day_rows(raw_damage)))
+
+
+def refresh_summaries(wh: Warehouse) -> dict[str, int]:
+    """Rebuild both summary tables from all clean damage rows; rows written.
+
+    The clean rows are read once: centers are summed up from the routes.
+    """
+    routes = wh.full_refresh(ROUTE_SUMMARY, summary.route_summary(wh.read(CLEAN_DAMAGE)))
+    centers = wh.full_refresh(CENTER_SUMMARY, summary.rollup_routes(wh.read(ROUTE_SUMMARY)))
+    written = {ROUTE_SUMMARY: routes, CENTER_SUMMARY: centers}
+    log.info("summary rows written: %s", written)
+    return written
 
 
 def refresh_rates(wh: Warehouse) -> None:
@@ -235,7 +246,7 @@ def replace_day_partition(spark: SparkSession, base: str, day: str | None = None
 def full_refresh_table(spark: SparkSession, base: str) -> DataFrame:
     """Refresh the route summary table twice; the table keeps its definition."""
     wh = fresh_warehouse(spark, "full-refresh")
-    clean_days(wh, tables.damage_reports(spark, base), tables.unload_volumes(spark, base))
+    clean_all_damage(wh, tables.damage_reports(spark, base))
     for _ in range(2):
         wh.full_refresh(ROUTE_SUMMARY, summary.route_summary(wh.read(CLEAN_DAMAGE)))
     return wh.read(ROUTE_SUMMARY)
@@ -314,7 +325,7 @@ def backfill_clean_range(
 def refresh_damage_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Clean all days, rebuild both summary tables; the route summary as stored."""
     wh = fresh_warehouse(spark, "summaries")
-    clean_days(wh, tables.damage_reports(spark, base), tables.unload_volumes(spark, base))
+    clean_all_damage(wh, tables.damage_reports(spark, base))
     refresh_summaries(wh)
     return wh.read(ROUTE_SUMMARY)
 

@@ -23,6 +23,10 @@ DEFAULT_CONF = {
 }
 
 
+# Text encodings that Spark accepts without a setting.
+STANDARD_ENCODINGS = {"US-ASCII", "ISO-8859-1", "UTF-8", "UTF-16BE", "UTF-16LE", "UTF-16", "UTF-32"}
+
+
 def build_session(app: str = "breakline", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or get a session with settings the jobs rely on (UTC, AQE)."""
     builder = SparkSession.builder.appName(app)
@@ -33,6 +37,15 @@ def build_session(app: str = "breakline", master: str | None = None, conf: dict
     return builder.getOrCreate()
 
 
+def allow_encoding(spark: SparkSession, encoding: str) -> None:
+    """Let the session use a text encoding outside Spark's short standard list.
+
+    The setting stays on, because Spark reads files only when a result is asked for.
+    """
+    if encoding.upper() not in STANDARD_ENCODINGS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

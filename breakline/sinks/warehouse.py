@@ -26,6 +26,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from breakline.sources.conform import exact_cast
+
 
 class Warehouse:
     """A database of layer tables below ``location``."""
@@ -66,12 +68,16 @@ class Warehouse:
         return True
 
     def _aligned(self, table: str, df: DataFrame) -> DataFrame:
-        """``df`` in the table's column order and types, matched by name."""
+        """``df`` in the table's column order and types, matched by name.
+
+        A number that the table's type cannot hold exactly fails the write.
+        """
         target = self.read(table).schema
         missing = [f.name for f in target.fields if f.name not in df.columns]
         if missing:
             raise ValueError(f"rows for {table} lack columns {missing}")
-        return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target.fields])
+        have = {f.name: f.dataType for f in df.schema.fields}
+        return df.select(*[exact_cast(F.col(f"`{f.name}`"), have[f.name], f.dataType).alias(f.name) for f in target.fields])
 
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append rows by column name, creating the table from them if absent."""
@@ -114,10 +120,16 @@ class Warehouse:
         if cleared:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {', '.join(cleared)}")
 
-    def full_refresh(self, table: str, df: DataFrame) -> None:
-        """Replace all rows, keeping the table's definition (create if absent)."""
+    def full_refresh(self, table: str, df: DataFrame) -> int:
+        """Replace all rows, keeping the table's definition (create if absent).
+
+        Returns the number of rows written, counted during the write.
+        """
         self.create(table, df)
-        self._aligned(table, df).write.insertInto(self.name(table), overwrite=True)
+        written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        counted = self._aligned(table, df).observe(written, F.count(F.lit(1)).alias("rows"))
+        counted.write.insertInto(self.name(table), overwrite=True)
+        return int(written.get["rows"])
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Drop and recreate the table from ``df``; its columns may change."""

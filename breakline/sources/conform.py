@@ -11,13 +11,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breakline.functions import nested_json, sanitize_name
+from breakline.sources.paths import arrow_location
 
 
 class SchemaDriftError(ValueError):
@@ -103,6 +105,23 @@ def conform_types(df: DataFrame, schema: pa.Schema) -> DataFrame:
     )
 
 
+def exact_cast(c: Column, have: T.DataType, want: T.DataType) -> Column:
+    """``c`` as ``want``; fails where a number would change, as 12.5 to 12.
+
+    Numbers in text may be written with a fraction of zero ('12.0').
+    """
+    if isinstance(have, T.StringType) and isinstance(want, T.IntegralType):
+        have = T.DecimalType(38, 10)
+        c = c.cast(have)
+    cast = c.cast(want)
+    if not (isinstance(have, T.NumericType) and isinstance(want, T.NumericType)):
+        return cast
+    if isinstance(have, T.IntegralType) == isinstance(want, T.IntegralType):
+        return cast
+    changed = F.raise_error(F.concat(F.lit(f"not exact as {want.simpleString()}: "), c.cast("string")))
+    return F.when(cast.cast(have) != c, changed).otherwise(cast)
+
+
 def normalize_missing(df: DataFrame) -> DataFrame:
     """Float NaN becomes null; other columns (and text 'NaN') are unchanged."""
     cols = []
@@ -130,15 +149,10 @@ def file_schema(path: str) -> pa.Schema:
 
     Only the file footer is read.
     """
-    import os
-
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    if "://" in path or path.startswith("file:"):
-        fs, root = pafs.FileSystem.from_uri(path)
-    else:
-        fs, root = pafs.LocalFileSystem(), os.path.abspath(path)
+    fs, root = arrow_location(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.Directory:
         entries = fs.get_file_info(pafs.FileSelector(root))
@@ -148,3 +162,9 @@ def file_schema(path: str) -> pa.Schema:
         root = files[0]
     with fs.open_input_file(root) as f:
         return pq.read_schema(f)
+
+
+def file_schemas(paths: Sequence[str]) -> list[pa.Schema]:
+    """:func:`file_schema` of every path, many footers at a time."""
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        return list(pool.map(file_schema, paths))
