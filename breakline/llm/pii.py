@@ -70,7 +70,8 @@ def rule_spans(text: str) -> list[Span]:
     """Spans that the rules find, leftmost and non-overlapping within a kind."""
     spans = list(_emails(text))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if 14 <= len(m[0]) and 14 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):

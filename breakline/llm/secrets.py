@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from breakline.llm.logistic import fit_logistic
 from breakline.llm.spans import SPAN_TYPE, Span, ordered, overlaps, to_arrow
 
 KINDS = ("assign", "access", "hex", "likely")
@@ -94,9 +95,10 @@ def fit_secret_model(
 ) -> SecretModel | None:
     """Fit the network on labelled findings, one window of characters each.
 
-    A fifth of the findings is kept aside to set the threshold: the highest at
-    which ``recall`` of the true secrets there are found, but at least one
-    half.  Needs ten findings of each label; with fewer there is no model.
+    A fifth of the findings is kept aside.  On them the output is calibrated, so
+    that it is a probability, and the threshold is set: the highest at which
+    ``recall`` of the true secrets there are found, but at least one half.
+    Needs ten findings of each label; with fewer there is no model.
     """
     labels = labels.astype(float)
     if min(labels.sum(), len(labels) - labels.sum()) < 10:
@@ -120,11 +122,20 @@ def fit_secret_model(
                 first[i] = 0.9 * first[i] + 0.1 * slope
                 second[i] = 0.999 * second[i] + 0.001 * slope**2
                 parts[i] = parts[i] - 0.01 * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.999**step)) + 1e-8)
+    _calibrate(windows[aside], labels[aside], parts)
     true = aside[labels[aside] == 1]
     chance = np.sort(_forward(windows[true], *parts)[0]) if len(true) else np.array([0.5])
     return SecretModel(*parts, threshold=max(0.5, float(chance[int((1 - recall) * len(chance))])))
 
 
+def _calibrate(windows, labels, parts) -> None:
+    """Rescale the output layer so that its chances match the labels' shares."""
+    chance = _forward(windows, *parts)[0]
+    slope, offset = fit_logistic(np.log(chance / (1 - chance)), labels)
+    if slope > 0:
+        parts[3] = slope * parts[3] + np.append(np.zeros(FILTERS), offset)
+
+
 def _slopes(windows, labels, parts):
     """Gradients of the mean log loss with respect to every parameter."""
     embedding, filters, _, output = parts

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from breakline.llm.logistic import fit_logistic
 from breakline.session import materialize
 
 _WORD = re.compile(r"\w+")
@@ -173,17 +174,6 @@ def _fit_tail(tops: np.ndarray, n_words: np.ndarray) -> tuple[float, float]:
     return scale, -math.log(1 - share) / length * math.exp(scale * start)
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> tuple[float, float]:
-    """Slope and offset by Newton's method with a small ridge penalty."""
-    inputs, beta = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(inputs @ beta, -30, 30)))
-        gradient = inputs.T @ (p - y) + penalty * beta
-        curvature = (inputs * (p * (1 - p))[:, None]).T @ inputs + penalty * np.eye(2)
-        beta -= np.clip(np.linalg.solve(curvature, gradient), -2, 2)
-    return float(beta[0]), float(beta[1])
-
-
 def fit_toxicity(labelled: DataFrame, max_terms: int = 20_000) -> ToxicityModel:
     """Fit a model on ``labelled(text, label)``, a bounded table of 0/1 labels.
 
@@ -228,7 +218,7 @@ def fit_toxicity(labelled: DataFrame, max_terms: int = 20_000) -> ToxicityModel:
     calm = (seen["label"] == 0).to_numpy()
     model = ToxicityModel(weights, *_fit_tail(tops[calm], sizes[calm]), 0.0, 0.0)
     evidence = np.array([model.combined([model.evidence(s, n) for s in sums]) for sums, n in zip(seen["sums"], sizes)], float)
-    slope, offset = _fit_logistic(evidence, seen["label"].to_numpy(float))
+    slope, offset = fit_logistic(evidence, seen["label"].to_numpy(float))
     return replace(model, slope=slope, offset=offset)
 
 

@@ -86,6 +86,7 @@ def test_rules_for_secrets_and_personal_data():
         assert [s[1:] for s in pii.rule_spans(text) if s[0] == "email"] == [m.span() for m in email.finditer(text)]
     found = secrets.rule_spans('token = "abcdef123" AKIA' + "Z" * 16 + " " + "0a" * 12 + " secret: abc")
     assert [(k, b - a) for k, a, b in found] == [("assign", 18), ("access", 20), ("hex", 24)]
+    assert pii.rule_spans("0" * 5000 + "1.2.3.4") == [("ip", 0, 5007)]
     assert pii.rule_spans("+1 (017) 555-7713 a 256.1.1.1 b 4111 1111 1111 1111") == [("phone", 0, 17), ("card", 32, 51)]
 
 
