@@ -96,7 +96,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     shared = each.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     owner = each.join(materialize(shared.select("run", "keeper")), "run")
     later = owner.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("run", "first", "end", F.coalesce(F.col("doc_id") == F.col("keeper"), F.lit(False)).alias("keeps"))).alias("found")
+        F.collect_set(F.struct("run", "first", "end", F.coalesce(F.col("doc_id") == F.col("keeper"), F.lit(False)).alias("keeps"))).alias("found")
     )
     left = rows.join(later, rows["doc_id"].eqNullSafe(later["doc_id"]) & (rows["text_hash"] == later["text_hash"]), "left")
 

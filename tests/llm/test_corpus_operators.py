@@ -163,6 +163,14 @@ def test_repeated_passages(spark):
     assert got == {0: "", 1: "", 2: own[0] + passage + own[1], 8: "", **{i + 2: own[2 * i] + own[2 * i + 1] for i in range(1, 6)}}
 
 
+def test_repeated_rows_keep_their_passages(spark):
+    rng = random.Random(12)
+    text = "".join(prose(rng, 8) + ". " for _ in range(6))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.text) for r in sentence_dedup.remove_repeated_passages(docs).collect())
+    assert got == [(1, text), (1, text), (2, "")]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
     insults = ["zorkhead", "blimpface", "quagtoad"]
