@@ -163,6 +163,23 @@ def test_repeated_passages(spark):
     assert got == {0: "", 1: "", 2: own[0] + passage + own[1], 8: "", **{i + 2: own[2 * i] + own[2 * i + 1] for i in range(1, 6)}}
 
 
+def test_passages_inside_other_sentences(spark):
+    rng = random.Random(13)
+    passage = ". ".join(prose(rng, 18) for _ in range(3))
+    texts = [f"{prose(rng, 3)} {passage} {prose(rng, 4)}.", f"{prose(rng, 5)} {passage} {prose(rng, 2)}."]
+    left = sentence_dedup.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
+    assert left[0].text == texts[0] and len(left[1].text.split()) <= 7 + 2 * sentence_dedup.WINDOW
+
+
+def test_any_fifty_shared_words_hold_a_run():
+    rng = random.Random(14)
+    found = lambda text: {run for run, _, _ in sentence_dedup.runs(*sentence_dedup.pieces(text.encode()))}
+    for ends in (0, 0.05, 0.3):
+        for _ in range(300):
+            shared = " ".join(w + "." * (rng.random() < ends) for w in prose(rng, 50).split())
+            assert found(f"{prose(rng, rng.randint(0, 30))} {shared} {prose(rng, 20)}") & found(f"{prose(rng, 9)}. {shared} {prose(rng, 30)}")
+
+
 def test_repeated_rows_keep_their_passages(spark):
     rng = random.Random(12)
     text = "".join(prose(rng, 8) + ". " for _ in range(6))
