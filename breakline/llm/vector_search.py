@@ -87,11 +87,12 @@ def nearest_vectors(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the integer
     ``score``; ties go to the smaller id.  A query never finds rows with its
-    own id, and only rows of its own number of components.  Queries that share
-    an id share one list.  Products are exact below 2**53.
+    own id, and only rows of its own number of components.  Repeated rows count
+    each as candidates, but once as queries.  Queries that share an id share one
+    list.  Products are exact below 2**53.
     """
     rows = whole_vectors(vectors, id_col, vector_col, scale)
-    asked = materialize(whole_vectors(queries, id_col, vector_col, scale))
+    asked = materialize(whole_vectors(queries, id_col, vector_col, scale).distinct())
     blocks = 1 + asked.count() // QUERY_BLOCK
     parts = []
     for block in range(blocks):
@@ -99,7 +100,7 @@ def nearest_vectors(
         found = _search(rows, own["vec_id"].to_numpy(np.int64), own["vector"].tolist(), k)
         parts.append(materialize(found) if blocks > 1 else found)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    ranked = reduce(DataFrame.unionAll, parts).distinct().withColumn("rank", F.row_number().over(best))
+    ranked = reduce(DataFrame.unionAll, parts).withColumn("rank", F.row_number().over(best))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -153,6 +153,13 @@ def test_nearest_vectors(spark):
         assert [(-r.score, r.vec_id) for r in sorted(got, key=lambda r: (r.query_id, r.rank)) if r.query_id == q] == best
 
 
+def test_nearest_vectors_of_repeated_rows(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), *[(1, [9.0, 0.0])] * 3, *((i, [9.0 - i, 0.0]) for i in range(2, 8))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = vector_search.nearest_vectors(df, df.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in got] == [(0, 1, 1), (0, 2, 1), (0, 3, 1), (0, 4, 2), (0, 5, 3)]
+
+
 def test_repeated_passages(spark):
     rng = random.Random(6)
     sentence = lambda: prose(rng, rng.randint(5, 12)).capitalize() + ". "
