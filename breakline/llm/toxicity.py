@@ -179,8 +179,8 @@ def fit_toxicity(labelled: DataFrame, max_terms: int = 20_000) -> ToxicityModel:
 
     ``max_terms`` bounds the model that every task loads: the tokens with the
     largest weights are kept.  Rows with a null text or label are left out.
-    Without rows of both labels, every text scores alike, near the share of
-    toxic rows.
+    Without rows of both labels nothing tells toxic texts from clean ones, and
+    every text scores near 0.
     """
     rows = materialize(labelled.filter("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label")))
     counted = rows.mapInArrow(_count_words, "token string, label int, n long")
@@ -216,7 +216,9 @@ def fit_toxicity(labelled: DataFrame, max_terms: int = 20_000) -> ToxicityModel:
     seen = rows.mapInArrow(sums_of, "sums array<double>, n long, label int").toPandas()
     tops, sizes = np.array([max([0.0, *sums]) for sums in seen["sums"]]), seen["n"].to_numpy()
     calm = (seen["label"] == 0).to_numpy()
-    model = ToxicityModel(weights, *_fit_tail(tops[calm], sizes[calm]), 0.0, 0.0)
+    model = ToxicityModel(weights, *_fit_tail(tops[calm], sizes[calm]), 0.0, -30.0)
+    if calm.all() or not calm.any():
+        return model
     evidence = np.array([model.combined([model.evidence(s, n) for s in sums]) for sums, n in zip(seen["sums"], sizes)], float)
     slope, offset = fit_logistic(evidence, seen["label"].to_numpy(float))
     return replace(model, slope=slope, offset=offset)

@@ -5,6 +5,7 @@ All texts, credentials and personal data below are made up for the tests.
 
 import random
 import re
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from breakline.llm import columns, mixing, packing, pii, quality, secrets, sentence_dedup, simhash, spans, toxicity, vector_search
 from breakline.llm.components import connected_components
 
@@ -207,6 +209,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum((r.score >= 0.3) == r.bad for r in scored) >= 59
 
 
+@pytest.mark.parametrize("labels", [[], [(999, 1)], [(3, 0), (4, 0)], [(3, 1), (4, 1)]])
+def test_documents_pass_without_labels_to_learn_from(spark, texts, labels):
+    folder = tempfile.mkdtemp(prefix="bl-labels-")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, table(spark, texts), folder).count() == len(texts)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
