@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from breakline.llm.columns import SPACE, WORD
 from breakline.operators.ordering import with_position
-from breakline.session import materialize
+from breakline.session import materialize, with_row_keys
 
 #: Weights of the sources in code point order, repeating; null comes last.
 WEIGHTS = (5, 2, 1)
@@ -35,12 +35,15 @@ SHARD_BLOCKS = 4096
 PRIMES = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497)
 
 
-def sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``(doc_id, source, text_hash, size)``: words in every row's text, 0 for null."""
+def sizes(docs: DataFrame, *others: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``(doc_id, source, text_hash, size)``: words in every row's text, 0 for null.
+
+    ``others`` are further columns to keep.
+    """
     text = docs[text_col]
     count = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     return docs.select(
-        docs[id_col].alias("doc_id"), docs[source_col].alias("source"), F.xxhash64(text).alias("text_hash"), count.alias("size")
+        docs[id_col].alias("doc_id"), docs[source_col].alias("source"), F.xxhash64(text).alias("text_hash"), count.alias("size"), *others
     )
 
 
@@ -152,17 +155,17 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
     Rows have the columns of ``docs``, with ``text`` cut to the piece and
     ``n_chars``, if present, set to its length.  Pieces keep their white space,
-    except before a document's first word.  Documents without words, or without
-    an id, give none; rows equal in id and text count as one.
+    except before a document's first word.  Documents without words give none;
+    every row counts, whatever its id.
     """
-    counted = materialize(sizes(docs).filter("doc_id is not null").dropDuplicates(["doc_id", "text_hash"]))
+    keyed = with_row_keys(docs)
+    counted = materialize(sizes(keyed, "_row"))
     targets = materialize(source_targets(counted))
     cut = pieces(streams(counted, targets), block_words).filter("block is not null")
-    taken = draws(targets, block_words).join(cut, ["sid", "block"]).groupBy("doc_id", "text_hash").agg(
+    taken = draws(targets, block_words).join(cut, ["sid", "block"]).groupBy("_row").agg(
         F.collect_list(F.struct("start", "words")).alias("cuts")
     )
-    rows = docs.select(F.struct(*docs.columns).alias("row"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
-    rows = rows.dropDuplicates(["doc_id", "text_hash"]).join(taken, ["doc_id", "text_hash"])
+    rows = keyed.select("_row", F.struct(*docs.columns).alias("row")).join(taken, "_row")
     apart = F.split(F.regexp_replace("row.text", f"^[{SPACE}]+", ""), f"(?<=[{SPACE}])(?=[^{SPACE}])")
     parts = rows.select("row", "cuts", apart.alias("words"))
     texts = F.transform("cuts", lambda c: F.array_join(F.slice("words", (c["start"] + 1).cast("int"), c["words"].cast("int")), ""))

@@ -130,6 +130,18 @@ def test_mix_meets_targets(spark, texts):
     assert all(p % d for p in mixing.PRIMES for d in range(2, 46341))
 
 
+def test_rows_without_an_id_of_their_own_stay(spark):
+    rng = random.Random(15)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    rows = [(i, t, "en", "web", 0, "") for i, t in [(None, a), (None, b), (1, c), (1, c), (1, d), (None, d)]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, a), (None, b), (1, c), (1, d)])
+    drawn = mixing.mixed(kept).collect()
+    assert Counter(w for r in drawn for w in r.text.split()) == Counter(f"{a} {b} {c} {d}".split())
+
+
 def test_packing_round_trip(spark, texts):
     rows = packing.pack(table(spark, texts)).collect()
     parts = sorted((p.doc_id, p.first_word, p.text) for r in rows for p in r.pieces)
