@@ -122,6 +122,22 @@ def test_conversion_keeps_large_numbers_and_header_only_files(spark, first):
         assert stored == {n: os.path.getmtime(f"{root}/{n}") for n in os.listdir(root)}
 
 
+def test_large_files_are_converted_in_bounded_parts(spark):
+    root = tempfile.mkdtemp(prefix="bl-convert-")
+    convert.write_one(root, "large.csv", pa.table({"id": range(1000)}), "csv")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20")
+    try:
+        done = convert.convert_folder(spark, root, "csv", "parquet", "id bigint").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert [tuple(r) for r in done] == [("large.csv", "large.parquet", 1000)]
+    file = pq.ParquetFile(f"{root}/large.parquet")
+    assert sorted(file.read()["id"].to_pylist()) == list(range(1000))
+    assert max(file.metadata.row_group(i).num_rows for i in range(file.num_row_groups)) <= 20 * convert.GROUP_BATCHES
+
+
 def test_workbooks_keep_large_numbers_beside_nulls(spark):
     root = tempfile.mkdtemp(prefix="bl-xlsx-")
     df = spark.createDataFrame([("g", LARGE), ("g", None)], "g string, v bigint")
