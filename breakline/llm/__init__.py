@@ -2,5 +2,6 @@
 
 Each module holds one operator: near and exact duplicate search, secret and
 personal-data scans, quality and toxicity filters, source mixing, sequence
-packing and vector search.  ``jobs`` applies them to the tables of a folder.
+packing, vector and lexical search, and the prefix tree of conversations.
+``jobs`` applies them to the tables of a folder.
 """

@@ -7,7 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breakline.llm import mixing, packing, pii, quality, secrets, sentence_dedup, simhash, spans, suffix_dedup, toxicity, vector_search
+from breakline.llm import (
+    lexical_search,
+    mixing,
+    near_vectors,
+    packing,
+    pii,
+    quality,
+    secrets,
+    sentence_dedup,
+    simhash,
+    spans,
+    suffix_dedup,
+    toxicity,
+    vector_search,
+)
 from breakline.llm.columns import bounded_sample
 
 #: Documents on which the secret and personal-data classifiers are fitted.
@@ -122,6 +136,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one, by distance."""
+    vectors = _table(spark, folder, "embeddings")
+    return near_vectors.nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that an earlier document has."""
     return sentence_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
