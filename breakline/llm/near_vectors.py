@@ -19,13 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breakline.session import materialize
 
 #: Vectors that the tree is fitted on, branches of a node, and sampled vectors in a leaf.
-FIT_ROWS, BRANCHES, LEAF_ROWS = 50_000, 8, 60
+#: Together they bound the leaves, and with them the rows that a query is sent out in.
+FIT_ROWS, BRANCHES, LEAF_ROWS = 10_000, 8, 60
 #: Queries whose true neighbours calibrate the number of visits, and the share to be found.
 CALIBRATION_QUERIES, RECALL = 200, 0.95
 #: Vectors and queries that one task compares at once.
@@ -117,13 +118,20 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = RECALL, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    recall: float = RECALL,
+    fit_rows: int = FIT_ROWS,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
 ) -> DataFrame:
     """The ``k`` nearest vectors found for every query, its own id left out.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as
     ``score``; ties go to the smaller id.  About ``recall`` of the true
-    neighbours are found.  Null and zero vectors, and those with a null or
+    neighbours are found.  Far more than a million vectors in clear groups are
+    searched faster with a tree of more leaves, from more ``fit_rows``.  Null and zero vectors, and those with a null or
     non-finite component, take no part.  Vectors are compared with those of
     their own number of components.  Repeated rows count once.  Queries that
     share an id share one list.  Other columns are ignored.
@@ -132,7 +140,7 @@ def nearest_vectors(
     copies = Window.partitionBy("vector").orderBy("vec_id")
     rows = materialize(rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy"))
     asked = materialize(usable_vectors(queries, id_col, vector_col))
-    trees = fit_trees(rows)
+    trees = fit_trees(rows, fit_rows)
     filed = materialize(rows.mapInArrow(_filer(trees), "vec_id long, vector array<double>, size int, leaf long"))
     visits = calibrated_visits(filed, asked, trees, k, recall)
     routed = asked.mapInArrow(_router(trees, visits), "vec_id long, vector array<double>, size int, leaf long")
@@ -142,9 +150,9 @@ def nearest_vectors(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def fit_trees(rows: DataFrame) -> dict[int, KMeansTree]:
-    """A tree per number of components, from a sample of ``FIT_ROWS`` vectors."""
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(FIT_ROWS).toPandas()["vector"]
+def fit_trees(rows: DataFrame, fit_rows: int) -> dict[int, KMeansTree]:
+    """A tree per number of components, from a sample of ``fit_rows`` vectors."""
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(fit_rows).toPandas()["vector"]
     sizes = sample.map(len)
     return {size: KMeansTree(np.stack(list(sample[sizes == size]))) for size in set(sizes)}
 
