@@ -31,6 +31,8 @@ ROUTE_RATE_COLUMNS = [
     "change_pct",
 ]
 CENTER_RATE_COLUMNS = [c for c in ROUTE_RATE_COLUMNS if c != "route"]
+#: Keys of the series within which a rate is compared with the one before.
+ROUTE_ENTITY, CENTER_ENTITY = ["center", "route"], ["center"]
 
 
 def volume_by_route_day(clean_volume: DataFrame, sum_volume: bool = False, keep_center: bool = False) -> DataFrame:
@@ -95,17 +97,18 @@ def with_change(df: DataFrame, entity: Sequence[str]) -> DataFrame:
     return df.withColumn("change_pct", decimal_change("rate", F.lag("rate").over(w)))
 
 
+def route_levels(joined: DataFrame) -> DataFrame:
+    """Rate per joined route row, without its change."""
+    return joined.withColumn("rate", decimal_ratio("damaged", "volume", 100000))
+
+
 def route_rates(joined: DataFrame) -> DataFrame:
     """Rate per joined route row and its change within (center, route)."""
-    return (
-        joined.withColumn("rate", decimal_ratio("damaged", "volume", 100000))
-        .transform(with_change, ["center", "route"])
-        .select(*ROUTE_RATE_COLUMNS)
-    )
+    return route_levels(joined).transform(with_change, ROUTE_ENTITY).select(*ROUTE_RATE_COLUMNS)
 
 
-def center_rates(joined: DataFrame) -> DataFrame:
-    """Center rates from the joined route rows, with change within the center.
+def center_levels(joined: DataFrame) -> DataFrame:
+    """Center rates from the joined route rows, without their change.
 
     Volume is the sum of non-null volumes (null if none); damage and loose
     counts are sums, so damage without volume still counts.
@@ -119,11 +122,14 @@ def center_rates(joined: DataFrame) -> DataFrame:
         )
         .withColumns(share_columns())
         .withColumn("rate", decimal_ratio("damaged", "volume", 100000))
-        .transform(with_change, ["center"])
-        .select(*CENTER_RATE_COLUMNS)
     )
 
 
+def center_rates(joined: DataFrame) -> DataFrame:
+    """Center rates from the joined route rows, with change within the center."""
+    return center_levels(joined).transform(with_change, CENTER_ENTITY).select(*CENTER_RATE_COLUMNS)
+
+
 def weekly_route_rates(route_rates: DataFrame) -> DataFrame:
     """Route rates per week (weeks start on Monday), from the daily route rows.
 

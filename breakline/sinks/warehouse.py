@@ -23,6 +23,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,29 +94,38 @@ class Warehouse:
         df: DataFrame,
         days: Iterable[str] | None = None,
         partition: str = "biz_date",
+        sort_by: Sequence[str] = (),
     ) -> None:
         """Replace whole days of a day-partitioned table.
 
         Days present in ``df`` are overwritten with its rows.  Each day in
-        ``days`` that has no rows in ``df`` is cleared.  ``df`` is read twice
-        (the write and the list of its days), so pass a stable input.
+        ``days`` that has no rows in ``df`` is cleared.  With ``sort_by`` the
+        rows of each file are sorted.
         """
         self.create(table, df, [partition])
         aligned = self._aligned(table, df)
+
+        def write(rows: DataFrame) -> None:
+            rows = _clustered(rows, partition)
+            if sort_by:
+                rows = rows.sortWithinPartitions(partition, *sort_by)
+            rows.write.insertInto(self.name(table), overwrite=True)
+
         if days is None:
-            _clustered(aligned, partition).write.insertInto(self.name(table), overwrite=True)
+            write(aligned)
             return
         wanted = sorted({str(d) for d in days})
-        present: set[str] = set()
-        if not aligned.isEmpty():
-            # The days actually written are observed during the write itself; the
-            # set is bounded by the days requested.
-            seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
-            observed = aligned.observe(
-                seen, F.collect_set(F.col(partition).cast("string")).alias("days")
-            )
-            _clustered(observed, partition).write.insertInto(self.name(table), overwrite=True)
+        # The days actually written are observed during the write itself; the
+        # set is bounded by the days requested.
+        seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
+        write(aligned.observe(seen, F.collect_set(F.col(partition).cast("string")).alias("days")))
+        try:
             present = set(seen.get["days"])
+        except Py4JJavaError:
+            # Spark cuts out a plan that it finds to be empty, and what it observes.
+            if not aligned.isEmpty():
+                raise
+            present = set()
         cleared = [f"PARTITION (`{partition}` = '{_quote(d)}')" for d in wanted if d not in present]
         if cleared:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {', '.join(cleared)}")
