@@ -6,7 +6,7 @@ holding a large share of the rows costs one sketch per task, not one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from breakline.functions import exact_day, month_text, normalize_waybill
@@ -39,6 +39,24 @@ def distinct_waybills(damage: DataFrame, bits: int = DISTINCT_SKETCH_BITS) -> Da
     )
 
 
+def daily_waybills(damage: DataFrame, bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
+    """A mergeable summary of the damaged waybills of each center and exact day."""
+    rows = damage.withColumn("biz_date", exact_day("biz_date")).where(
+        F.col("biz_date").isNotNull() & F.col("center").isNotNull()
+    )
+    sketch = F.hll_sketch_agg(normalize_waybill("waybill_no"), bits)
+    return rows.groupBy("center", "biz_date").agg(sketch.alias("waybills"))
+
+
+def waybills_in_period(days: int) -> Column:
+    """Distinct waybills in the ``days`` calendar days up to each row's day.
+
+    An expression over the rows of :func:`daily_waybills`.
+    """
+    period = Window.partitionBy("center").orderBy(F.unix_date("biz_date")).rangeBetween(1 - days, 0)
+    return F.hll_sketch_estimate(F.hll_union_agg("waybills").over(period))
+
+
 def rate_alerts(route_rates: DataFrame, quantiles: DataFrame) -> DataFrame:
     """Route rows whose rate exceeds their center's 90th-percentile rate.
 
