@@ -126,9 +126,13 @@ class Warehouse:
             if not aligned.isEmpty():
                 raise
             present = set()
-        cleared = [f"PARTITION (`{partition}` = '{_quote(d)}')" for d in wanted if d not in present]
-        if cleared:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {', '.join(cleared)}")
+        self.drop_partition(table, partition, *(d for d in wanted if d not in present))
+
+    def drop_partition(self, table: str, partition: str, *values) -> None:
+        """Remove the rows of whole partitions; absent ones are ignored."""
+        if values:
+            parts = ", ".join(f"PARTITION (`{partition}` = '{_quote(str(v))}')" for v in values)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {parts}")
 
     def full_refresh(self, table: str, df: DataFrame) -> int:
         """Replace all rows, keeping the table's definition (create if absent).

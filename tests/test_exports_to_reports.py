@@ -16,11 +16,13 @@ import pytest
 
 from breakline.functions import normalize_waybill
 from breakline.operators import complaints
-from breakline.plans import ingest, layers, loading
+from breakline.plans import exports, ingest, layers, loading
+from breakline.plans.files import reject_drifting
 from breakline.sinks import convert
 from breakline.sinks.files import write_csv_if_absent, write_xlsx_per_group
 from breakline.sinks.warehouse import Warehouse
 from breakline.sinks.xlsx import write_workbook
+from breakline.sources import catalog
 from breakline.sources.files import read_csv
 from breakline.sources.xlsx import read_xlsx
 
@@ -69,6 +71,38 @@ def test_exports_of_every_format_reach_the_reports(spark):
     ]
 
 
+def test_the_whole_job_can_be_repeated(spark, monkeypatch):
+    root, wh = tempfile.mkdtemp(prefix="bl-exports-"), _warehouse(spark)
+    _write_csv(f"{root}/破损_1.csv", DAMAGE, [_damage("2026-01-01"), _damage("2026-01-01", "NaN")])
+    _write_csv(f"{root}/下车_1.csv", VOLUME, [["2026-01-01", "P1", "c1", "A", "B", 1000], ["2026-01-02", "P1", "c1", "A", "B", 100]])
+    _write_csv(f"{root}/破损_odd.csv", DAMAGE[1:], [_damage("")[1:]])
+    names = [("破损_1.csv", DAMAGE), ("下车_1.csv", VOLUME), ("破损_odd.csv", DAMAGE[1:])]
+
+    def run(names):
+        exports.exports_to_reports(spark, wh, _catalog(spark, names), root)
+        return sorted((str(r["biz_date"]), r["period_damaged"], r["day_rate"]) for r in exports.route_report_cells(wh).collect())
+
+    with monkeypatch.context() as m:
+        m.setattr(exports.incremental, "note_days", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(names)
+    first = run(names)
+    assert first == [("2026-01-01", 2, 200.0)] == run(names)
+    assert wh.count("raw_damage") == 2 and wh.count("raw_volume") == 2
+    assert [r["file_name"] for r in wh.read(ingest.REJECTS).collect()] == ["破损_odd.csv"]
+    with open(f"{root}/破损_2.xlsx", "wb") as f:
+        write_workbook(f, DAMAGE, [_damage("2026-01-02")])
+    assert run([*names, ("破损_2.xlsx", DAMAGE)]) == [("2026-01-01", 3, 200.0), ("2026-01-02", 3, 1000.0)]
+
+
+def test_drifting_headers_are_rejected_by_name(spark):
+    wh = _warehouse(spark)
+    found = reject_drifting(wh, _catalog(spark, [("破损_1.csv", ["a", "b"]), ("破损_2.csv", ["b", "c"]), ("破损_3.csv", ["b", "a"])]))
+    assert {(r["file_name"], r["ok"]) for r in found.collect()} == {("破损_1.csv", True), ("破损_2.csv", False), ("破损_3.csv", True)}
+    [reject] = wh.read(ingest.REJECTS).collect()
+    assert reject["reason"] == catalog.drift_message("破损_2.csv", ["a"], ["c"])
+
+
 def test_rejected_files_keep_their_reason(spark):
     root, wh = tempfile.mkdtemp(prefix="bl-exports-"), _warehouse(spark)
     for name, header in [("破损_a.csv", ["a", "b"]), ("破损_b.csv", ["a", "c"])]:
