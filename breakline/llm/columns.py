@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breakline.session import new_work_dir
+
 #: ASCII white space, which separates words (as inside a regex class).
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
@@ -25,6 +27,20 @@ def type_of(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
+def with_row_keys(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a key of its own for every row, and the name of the key's column.
+
+    The name is one that ``df`` does not use.  The table is written and read
+    back, because the keys follow from how a scan is dealt out and would differ
+    when it runs again.
+    """
+    key = "_row"
+    while key.lower() in (c.lower() for c in df.columns):
+        key += "_"
+    keyed = df.withColumn(key, F.monotonically_increasing_id())
+    path = f"{new_work_dir(df.sparkSession, 'rows')}/rows"
+    keyed.write.parquet(path)
+    return df.sparkSession.read.schema(keyed.schema).parquet(path), key
 
 
 def bounded_sample(docs: DataFrame, max_rows: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breakline.llm.columns import SPACE, WORD
+from breakline.llm.columns import SPACE, WORD, with_row_keys
 from breakline.operators.ordering import with_position
-from breakline.session import materialize, with_row_keys
+from breakline.session import materialize
 
 #: Weights of the sources in code point order, repeating; null comes last.
 WEIGHTS = (5, 2, 1)
@@ -95,7 +95,10 @@ def streams(counted: DataFrame, targets: DataFrame) -> DataFrame:
 def _permuted(index: Column, count: Column, *seed: Column) -> Column:
     """A pseudorandom permutation of ``0 .. count - 1``, applied to ``index``."""
     prime = F.element_at(F.array(*map(F.lit, PRIMES)), (F.pmod(F.xxhash64(*seed), F.lit(len(PRIMES))) + 1).cast("int"))
-    return (index * (prime % count) + F.pmod(F.xxhash64(*seed, F.lit("shift")), count)) % count
+    factor, shift = prime % count, F.pmod(F.xxhash64(*seed, F.lit("shift")), count)
+    # Products of larger counts need more than 64 bits.
+    wide = (index.cast("decimal(19,0)") * factor.cast("decimal(10,0)") + shift.cast("decimal(19,0)")) % count.cast("decimal(19,0)")
+    return F.when(count < 2**31, (index * factor + shift) % count).otherwise(wide.cast("long"))
 
 
 def draws(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -158,14 +161,14 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     except before a document's first word.  Documents without words give none;
     every row counts, whatever its id.
     """
-    keyed = with_row_keys(docs)
-    counted = materialize(sizes(keyed, "_row"))
+    keyed, key = with_row_keys(docs)
+    counted = materialize(sizes(keyed, key))
     targets = materialize(source_targets(counted))
     cut = pieces(streams(counted, targets), block_words).filter("block is not null")
-    taken = draws(targets, block_words).join(cut, ["sid", "block"]).groupBy("_row").agg(
+    taken = draws(targets, block_words).join(cut, ["sid", "block"]).groupBy(key).agg(
         F.collect_list(F.struct("start", "words")).alias("cuts")
     )
-    rows = keyed.select("_row", F.struct(*docs.columns).alias("row")).join(taken, "_row")
+    rows = keyed.select(key, F.struct(*docs.columns).alias("row")).join(taken, key)
     apart = F.split(F.regexp_replace("row.text", f"^[{SPACE}]+", ""), f"(?<=[{SPACE}])(?=[^{SPACE}])")
     parts = rows.select("row", "cuts", apart.alias("words"))
     texts = F.transform("cuts", lambda c: F.array_join(F.slice("words", (c["start"] + 1).cast("int"), c["words"].cast("int")), ""))

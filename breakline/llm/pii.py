@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breakline.llm.spans import SPAN_TYPE, Span, ordered, overlaps, to_arrow
+from breakline.llm.spans import SPAN_TYPE, Cover, Span, ordered, to_arrow
 
 KINDS = ("email", "ip", "card", "phone", "likely")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -130,7 +130,8 @@ class SpanClassifier:
 
 
 def _undecided(text: str, spans: list[Span]) -> list[tuple[int, int]]:
-    return [m.span() for m in _NUMBER.finditer(text) if not overlaps(spans, *m.span())]
+    cover = Cover(spans)
+    return [m.span() for m in _NUMBER.finditer(text) if not cover.overlaps(*m.span())]
 
 
 def fit_span_classifier(texts: DataFrame, max_candidates: int = 50_000) -> SpanClassifier | None:

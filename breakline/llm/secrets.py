@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breakline.llm.logistic import fit_logistic
-from breakline.llm.spans import SPAN_TYPE, Span, ordered, overlaps, to_arrow
+from breakline.llm.spans import SPAN_TYPE, Cover, Span, ordered, to_arrow
 
 KINDS = ("assign", "access", "hex", "likely")
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -169,15 +169,16 @@ def labelled_findings(texts: DataFrame, max_per_label: int = 4000) -> DataFrame:
             for text in batch.column(0):
                 text = text.as_py()
                 spans = rule_spans(text)
+                cover = Cover(spans)
                 for kind, start, end in spans:
                     at = end - len(re.search(r"[A-Za-z0-9+/_.=-]+$", text[start:end])[0])
                     seen = window(text, at)
                     bare = seen.copy()
                     bare[:BEFORE] = ord(" ")
                     rows += [(seen, 1), (bare, 1)]
-                others = [a for a, b in candidates(text) if not overlaps(spans, a, b)]
+                others = [a for a, b in candidates(text) if not cover.overlaps(a, b)]
                 others += [m.start() for m in list(_EVERYDAY.finditer(text))[:: 1 + len(text) // 500]]
-                rows += [(window(text, a), 0) for a in others if not overlaps(spans, a, a + 1)]
+                rows += [(window(text, a), 0) for a in others if not cover.overlaps(a, a + 1)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w.tobytes() for w, _ in rows], pa.binary()), pa.array([x for _, x in rows], pa.int32())],
                 ["window", "label"],
@@ -217,8 +218,9 @@ def secrets(text: Column, model: SecretModel | None) -> Column:
             spans = rule_spans(text)
             found.append([(*s, True) for s in spans])
             if model is not None:
+                cover = Cover(spans)
                 for start, end in candidates(text):
-                    if not overlaps(spans, start, end):
+                    if not cover.overlaps(start, end):
                         asked.append((i, start, end))
                         windows.append(window(text, start))
         for at in range(0, len(asked), 1024):

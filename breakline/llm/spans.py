@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,8 +21,17 @@ def ordered(spans: Sequence[Span], kinds: Sequence[str]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], kinds.index(s[0]), s[2]))
 
 
-def overlaps(spans: Sequence[Span], start: int, end: int) -> bool:
-    return any(a < end and start < b for _, a, b in spans)
+class Cover:
+    """Which parts of a text spans take up; asked by binary search."""
+
+    def __init__(self, spans: Sequence[Span]) -> None:
+        places = sorted((a, b) for _, a, b in spans)
+        self.starts = [a for a, _ in places]
+        self.ends = list(accumulate((b for _, b in places), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
 
 
 def to_arrow(found: list[list[tuple[str, int, int, bool]]]) -> pa.Array:

@@ -180,9 +180,10 @@ def _sort_shard(table: pa.Table, length: int, ranges: int) -> pa.Table:
     hashes = Hashes(b"".join(parts)).of(place[asked], place[asked] + length)
     turn = np.argsort(hashes)
     hashes, asked = hashes[turn], asked[turn]
-    borders = np.flatnonzero(np.diff(hashes // np.uint64(2**64 // ranges + 1))) + 1
+    width = min(2**64 // ranges + 1, 2**64 - 1)  # of a range of hashes; a single range would need one number more
+    borders = np.flatnonzero(np.diff(hashes // np.uint64(width))) + 1
     pieces = zip(*(np.split(x, borders) for x in (keys[own[asked]], start[asked], hashes)))
-    found = [[int(h[0]) // (2**64 // ranges + 1), k, f, h.view(np.int64), f + length] for k, f, h in pieces]
+    found = [[int(h[0]) // width, k, f, h.view(np.int64), f + length] for k, f, h in pieces]
     return _lists([runs, *found])
 
 

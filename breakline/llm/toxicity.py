@@ -83,26 +83,28 @@ def segments(scores: list[float]) -> list[tuple[int, int, float]]:
 
     ``scores`` holds one weight per word, 0 for neutral words, which cost
     ``NEUTRAL``.  Segments start and end at words of positive weight, so only
-    those are visited; the words between count through the running sum.
+    those are visited; the words between count through the running sum.  Each
+    segment remembers the last earlier one that started from a lower sum, so the
+    search for a partner to merge with skips all between.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, sum before, sum after, lower one
     total, at = 0.0, 0
     for i, score in [(i, s) for i, s in enumerate(scores) if s]:
         before = total - NEUTRAL * (i - at)
         total, at = before + score - NEUTRAL, i + 1
         if total <= before:
             continue
-        first, low = i, before
+        first, low, j = i, before, len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
-                found.append((first, at, low, total))
+                found.append((first, at, low, total, j))
                 break
-            first, low = found[j][0], found[j][2]
+            first, _, low, _, lower = found[j]
             del found[j:]
-    return [(first, end, after - before) for first, end, before, after in found]
+            j = lower
+    return [(first, end, after - before) for first, end, before, after, _ in found]
 
 
 def _passages(text: str, model: ToxicityModel, weight: Callable[[str], float]) -> tuple[float, list[dict]]:
