@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -80,19 +79,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def with_row_keys(df):
-    """``df`` with a key of its own for every row, in the column ``_row``.
-
-    The table is written and read back, because the keys follow from how a scan
-    is dealt out and would differ when it runs again.
-    """
-    spark = df.sparkSession
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    path = f"{new_work_dir(spark, 'rows')}/rows"
-    keyed.write.parquet(path)
-    return spark.read.schema(keyed.schema).parquet(path)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a folder to write to."""
     root = work_root(spark)

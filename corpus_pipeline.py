@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breakline.llm import jobs, mixing, packing, secrets, simhash, spans, toxicity
-from breakline.session import new_work_dir, with_row_keys
+from breakline.llm.columns import with_row_keys
+from breakline.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,11 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the smallest id, null last."""
-    rows = with_row_keys(docs)
-    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    rows, key = with_row_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col(key).alias("row"))
     groups = simhash.near_duplicates(rows.withColumn("place", place), shingle_words=3, radius=3, id_col="place")
-    kept = groups.filter("doc_id._row = component_id._row").select("doc_id._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    kept = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
