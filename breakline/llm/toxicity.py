@@ -121,7 +121,7 @@ def _passages(text: str, model: ToxicityModel, weight: Callable[[str], float]) -
 
 @lru_cache(maxsize=2)
 def _shared_weights(model: ToxicityModel) -> Callable[[str], float]:
-    """One memo of word weights per model and Python worker."""
+    """One memo of word weights per model and worker process."""
     return word_weights(model.weights)
 
 
