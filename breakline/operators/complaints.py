@@ -56,10 +56,15 @@ def match_damage(ccr: DataFrame, damage: DataFrame) -> DataFrame:
         .agg(F.sum("n_reports").alias("n_sum"), F.min("first_reported_at").alias("first_reported_at"))
     )
 
-    # Reports filed under more than one waybill, and orders with more than one waybill.
+    all_orders = orders.select("ccr_id").distinct()
+    # Orders with more than one waybill; without any, nothing is counted twice.
+    like_orders = materialize(_equal_waybills(order_wb, "ccr_id"))
+    if like_orders.isEmpty():
+        return all_orders.join(summed, "ccr_id", "left").select(
+            "ccr_id", F.coalesce("n_sum", F.lit(0)).cast("bigint").alias("matched_reports"), "first_reported_at"
+        )
     like_reports = _equal_waybills(reports, "report_id").groupBy("first").agg(F.count(F.lit(1)).alias("alike"))
     shared = reports.join(like_reports, reports["report_id"] == like_reports["first"]).select("wb", "report_id", "alike")
-    like_orders = materialize(_equal_waybills(order_wb, "ccr_id"))
     overcount = (
         order_wb.join(like_orders.where("ccr_id = first").select("ccr_id"), "ccr_id", "left_semi")
         .join(shared, "wb")
@@ -71,7 +76,6 @@ def match_damage(ccr: DataFrame, damage: DataFrame) -> DataFrame:
         .select("ccr_id", "extra")
     )
 
-    all_orders = orders.select("ccr_id").distinct()
     return (
         all_orders.join(summed, "ccr_id", "left")
         .join(overcount, "ccr_id", "left")
