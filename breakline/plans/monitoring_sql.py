@@ -106,3 +106,75 @@ SELECT month, upstream_center, damaged, reporting_centers, volume, rate,
          SELECT count(*) FROM rated o WHERE o.month = r.month AND o.rate > r.rate) END AS rate_rank,
        complaints
 FROM rated r"""
+
+CENTER_RATE_REVISIONS_SQL = f"""
+WITH days AS (
+  SELECT CAST(exported_at AS DATE) AS as_of FROM damage_reports WHERE exported_at IS NOT NULL
+  UNION SELECT CAST(exported_at AS DATE) FROM unload_volumes WHERE exported_at IS NOT NULL
+),
+summaries AS (
+  SELECT as_of, CAST(biz_date AS DATE) AS biz_date, province, center,
+         coalesce(center, '') || '-' || coalesce(report_center, '') AS route, count(*) AS damaged
+  FROM damage_reports JOIN days ON CAST(exported_at AS DATE) <= as_of
+  WHERE {_EXACT} AND province <> '其他' GROUP BY ALL
+),
+volumes AS (
+  SELECT as_of, CAST(biz_date AS DATE) AS biz_date, province,
+         coalesce(center, '') || '-' || coalesce(dest_center, '') AS route, volume
+  FROM unload_volumes JOIN days ON CAST(exported_at AS DATE) <= as_of WHERE {_EXACT}
+),
+states AS (
+  SELECT s.as_of, s.biz_date, s.province, s.center, CAST(sum(v.volume) AS BIGINT) AS volume, CAST(sum(s.damaged) AS BIGINT) AS damaged
+  FROM summaries s LEFT JOIN volumes v ON s.as_of = v.as_of AND s.biz_date = v.biz_date AND s.province = v.province
+    AND s.route = v.route AND s.center IS NOT NULL
+  GROUP BY ALL
+),
+changed AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY biz_date, province, center ORDER BY as_of)
+  QUALIFY row_number() OVER w = 1 OR volume IS DISTINCT FROM lag(volume) OVER w OR damaged <> lag(damaged) OVER w
+)
+SELECT biz_date, province, center, as_of, row_number() OVER (PARTITION BY biz_date, province, center ORDER BY as_of) AS revision,
+       volume, damaged, {_dec2(_hundredths("damaged", "volume", 100000))} AS rate
+FROM changed"""
+
+TRACE_DAMAGE_ROWS_SQL = f"""
+WITH volumes AS (
+  SELECT biz_date, province, coalesce(center, '') || '-' || coalesce(dest_center, '') AS route,
+         count(*) AS found, count(nullif(volume, 0)) AS usable
+  FROM unload_volumes WHERE {_EXACT} GROUP BY ALL
+)
+SELECT source_file,
+       CASE WHEN NOT coalesce({_EXACT.replace("biz_date", "d.biz_date")}, false) THEN 'bad_date'
+            WHEN d.province IS NULL THEN 'no_province'
+            WHEN d.province = '其他' THEN 'other_province'
+            WHEN v.found IS NULL THEN 'no_volume'
+            WHEN v.usable = 0 THEN 'no_rate'
+            WHEN v.found > 1 THEN 'counted_again'
+            ELSE 'rated' END AS fate,
+       count(*) AS rows
+FROM damage_reports d LEFT JOIN volumes v ON d.biz_date = v.biz_date AND d.province = v.province AND d.center IS NOT NULL
+  AND d.center || '-' || coalesce(d.report_center, '') = v.route
+GROUP BY ALL"""
+
+
+def _frequent(table: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS rows,
+       (SELECT count(*) FROM {table}) AS table_rows
+FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) * 1000 >= (SELECT count(*) FROM {table})"""
+        for c in columns
+    )
+
+
+_SHARED = ["biz_date", "province", "center", "source_file"]
+FREQUENT_RAW_VALUES_SQL = " UNION ALL ".join(
+    _frequent(table, _SHARED + columns)
+    for table, columns in {
+        "damage_reports": [
+            "waybill_no", "center_code", "report_center", "severity", "bagged", "product_type", "repacked", "remark"
+        ],
+        "unload_volumes": ["center_code", "dest_center"],
+        "ccr_records": ["waybill_no", "ccr_type", "channel", "content"],
+    }.items()
+)
