@@ -99,21 +99,22 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality measures and whether it is kept."""
+    """Each document's quality measures and whether it is kept.
+
+    Measures that are not reported are left to the cascade, which computes them
+    only for documents that no earlier rule rejects.
+    """
     docs = _table(spark, folder, "documents")
     sample = bounded_sample(docs, 1000).select("text", F.lit(0).alias("doc_id"))
     order = quality.rule_order(quality.with_words(sample))
-    rows = quality.with_words(docs)
-    found = rows.select("doc_id", *(m.alias(name) for name, m in quality.measures(F.col("text"), F.col("words")).items()))
-    columns = {name: F.col(name) for name in found.columns}
+    columns = quality.measures(F.col("text"), F.col("words"))
+    reported = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    found = quality.with_words(docs).select("doc_id", "text", "words", *(columns[name].alias(name) for name in reported))
+    columns |= {name: F.col(name) for name in reported}
     base_failed = quality.RULES["too_short"](columns) | quality.RULES["repetitive"](columns)
     return found.select(
         "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
+        *reported,
         base_failed.alias("base_failed"),
         quality.rejected_by(columns, order).isNull().alias("kept"),
     )

@@ -27,8 +27,7 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 256
 #: A source has at least this many blocks if it has as many words.
 LEAST_BLOCKS = 64
-#: Documents whose offsets are summed in one task, and blocks drawn by one row.
-GROUP = 256
+#: Blocks drawn by one row.
 DRAWS = 4096
 SHARD_BLOCKS = 4096
 #: Primes that no block count divides; they drive the permutations.
@@ -79,10 +78,14 @@ def _block_words(block_words: int) -> Column:
 
 
 def streams(counted: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each document with its source's figures and its first word's offset."""
+    """Each document with its source's figures and its first word's offset.
+
+    A source of n documents is dealt to about sqrt(n) parts of sqrt(n) documents,
+    so neither the sums inside a part nor those over the parts get long.
+    """
     named = targets.withColumnRenamed("source", "named")
     rows = counted.join(named, counted["source"].eqNullSafe(F.col("named"))).drop("named")
-    groups = F.ceil(F.col("n_docs") / GROUP)
+    groups = F.ceil(F.sqrt("n_docs"))
     rows = materialize(rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), groups)))
     before = Window.partitionBy("sid").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("sid", "part").agg(F.sum("size").alias("words"))
@@ -154,7 +157,9 @@ def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 
 def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix itself: one row per drawn piece of a document.
+    """The mix itself: one row per drawn piece of a document, shard after shard.
+
+    The rows of an output shard lie in one partition, in the order of its slots.
 
     Rows have the columns of ``docs``, with ``text`` cut to the piece and
     ``n_chars``, if present, set to its length.  Pieces keep their white space,
@@ -166,12 +171,14 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     targets = materialize(source_targets(counted))
     cut = pieces(streams(counted, targets), block_words).filter("block is not null")
     taken = draws(targets, block_words).join(cut, ["sid", "block"]).groupBy(key).agg(
-        F.collect_list(F.struct("start", "words")).alias("cuts")
+        F.collect_list(F.struct("start", "words", "shard", "slot")).alias("cuts")
     )
     rows = keyed.select(key, F.struct(*docs.columns).alias("row")).join(taken, key)
     apart = F.split(F.regexp_replace("row.text", f"^[{SPACE}]+", ""), f"(?<=[{SPACE}])(?=[^{SPACE}])")
     parts = rows.select("row", "cuts", apart.alias("words"))
-    texts = F.transform("cuts", lambda c: F.array_join(F.slice("words", (c["start"] + 1).cast("int"), c["words"].cast("int")), ""))
-    flat = parts.select("row", F.explode(texts).alias("text"))
+    text = lambda c: F.array_join(F.slice("words", (c["start"] + 1).cast("int"), c["words"].cast("int")), "")
+    drawn = F.transform("cuts", lambda c: F.struct(c["shard"].alias("shard"), c["slot"].alias("slot"), text(c).alias("text")))
+    flat = parts.select("row", F.explode(drawn).alias("drawn")).select("row", "drawn.*")
+    flat = flat.repartition("shard").sortWithinPartitions("shard", "slot")
     own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return flat.select(*(own.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -3,13 +3,14 @@
 Documents are spread over shards of bounded size, and each shard is packed on
 its own: longest first, into the open sequence that it fills best.  When none
 has room, a new sequence is opened at the permitted length that costs least
-per word it can expect to hold.  At the end every sequence is cut down to the
+per word that the documents still left could fill it with.  At the end every sequence is cut down to the
 shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -32,15 +33,19 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, overhead: i
 
     No item may exceed the longest length.  Free room is kept as the bits of
     one integer, so the tightest fit is its lowest set bit from the item's
-    size upwards.
+    size upwards.  The sizes left to pack are kept likewise.
     """
     longest = max(lengths)
-    rest = sum(sizes)
+    left = Counter(sizes)
+    waiting = sum(1 << size for size in left if size)
     open_at: list[list[int]] = [[] for _ in range(longest + 1)]
     rooms = 0
     packed: list[list[int]] = []
     for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         size = sizes[item]
+        left[size] -= 1
+        if size and not left[size]:
+            waiting &= ~(1 << size)
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -49,17 +54,26 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, overhead: i
                 rooms &= ~(1 << room)
         else:
             able = [n for n in lengths if n >= size]
-            room = min(able, key=lambda n: ((n + overhead) / max(min(n, rest), 1), n))
+            room = min(able, key=lambda n: ((n + overhead) / max(size + _fill(n - size, waiting, left), 1), n))
             chosen = len(packed)
             packed.append([])
         packed[chosen].append(item)
-        rest -= size
         open_at[room - size].append(chosen)
         rooms |= 1 << (room - size)
     used = [sum(sizes[i] for i in items) for items in packed]
     return [(min(n for n in lengths if n >= words), items) for words, items in zip(used, packed)]
 
 
+def _fill(room: int, waiting: int, left: Counter) -> int:
+    """Words that the waiting items put into ``room``, largest first."""
+    filled = 0
+    while fitting := waiting & ((2 << room - filled) - 1):
+        size = fitting.bit_length() - 1
+        filled += size * min(left[size], (room - filled) // size)
+        waiting = fitting & ~(1 << size)
+    return filled
+
+
 def cut(text: str, longest: int) -> list[tuple[int, int, str]]:
     """Pieces ``(first word, words, text)`` of at most ``longest`` words."""
     words = len(text.encode("utf-8", "surrogatepass").split())

@@ -100,21 +100,21 @@ def _features(ballots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.hstack([*cast, sizes])
 
 
-def estimate_truth(ballots: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """Probability that each candidate is personal, and each labeler's reliability.
+def estimate_truth(ballots: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Probability that each ballot's candidates are personal, and each labeler's reliability.
 
-    Expectation-maximisation over ``ballots`` (candidates by labelers, -1
-    abstains).  Both truths are equally likely beforehand.  Reliability is the
+    Expectation-maximisation over distinct ``ballots`` (by labelers, -1
+    abstains), each cast ``counts`` times.  Both truths are equally likely beforehand.  Reliability is the
     chance that a vote is right, held between 0.55 and 0.99 so that the labels
     keep their meaning.
     """
-    right = np.full(ballots.shape[1], 0.8)
+    right, times = np.full(ballots.shape[1], 0.8), counts[:, None]
     for _ in range(rounds):
         for_true = np.where(ballots == 1, np.log(right), np.where(ballots == 0, np.log(1 - right), 0)).sum(axis=1)
         for_false = np.where(ballots == 0, np.log(right), np.where(ballots == 1, np.log(1 - right), 0)).sum(axis=1)
         chance = 1 / (1 + np.exp(np.clip(for_false - for_true, -30, 30)))
-        agreed = np.where(ballots == 1, chance[:, None], np.where(ballots == 0, 1 - chance[:, None], 0)).sum(axis=0)
-        right = np.clip((agreed + 4) / ((ballots >= 0).sum(axis=0) + 5), 0.55, 0.99)
+        agreed = np.where(ballots == 1, chance[:, None], np.where(ballots == 0, 1 - chance[:, None], 0))
+        right = np.clip(((times * agreed).sum(axis=0) + 4) / ((times * (ballots >= 0)).sum(axis=0) + 5), 0.55, 0.99)
     return chance, right
 
 
@@ -134,11 +134,12 @@ def _undecided(text: str, spans: list[Span]) -> list[tuple[int, int]]:
     return [m.span() for m in _NUMBER.finditer(text) if not cover.overlaps(*m.span())]
 
 
-def fit_span_classifier(texts: DataFrame, max_candidates: int = 50_000) -> SpanClassifier | None:
+def fit_span_classifier(texts: DataFrame) -> SpanClassifier | None:
     """Train the classifier on the candidates of a bounded table of texts.
 
-    Equal ballots are counted in Spark, so only their distinct forms reach the
-    driver, at most ``max_candidates``.  Without candidates there is no model.
+    Equal ballots are counted in Spark and weighed by their counts.  A ballot is
+    four votes and a number of digits, so few distinct ones can exist and reach
+    the driver.  Without candidates there is no model.
     """
 
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,19 +152,18 @@ def fit_span_classifier(texts: DataFrame, max_candidates: int = 50_000) -> SpanC
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32()))], ["ballot"])
 
     ballots = texts.filter("text is not null").select("text").mapInArrow(cast, "ballot array<int>")
-    counted = ballots.groupBy("ballot").count().orderBy(F.col("count").desc(), "ballot").limit(max_candidates).toPandas()
+    counted = ballots.groupBy("ballot").count().orderBy("ballot").toPandas()
     if counted.empty:
         return None
     table = np.array(counted["ballot"].tolist())
-    times = np.minimum(counted["count"].to_numpy(), 1000)  # keeps the table bounded; shares hardly matter beyond
-    table = np.repeat(table, times, axis=0)[: 10 * max_candidates]
-    chance, _ = estimate_truth(table[:, :_LABELERS])
+    times = counted["count"].to_numpy(float)
+    chance, _ = estimate_truth(table[:, :_LABELERS], times)
     inputs = np.column_stack([_features(table[:, :_LABELERS], table[:, _LABELERS]), np.ones(len(table))])
     weights = np.zeros(inputs.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        curvature = (inputs * (p * (1 - p))[:, None]).T @ inputs + np.eye(len(weights))
-        weights += np.clip(np.linalg.solve(curvature, inputs.T @ (chance - p) - weights), -2, 2)
+        curvature = (inputs * (times * p * (1 - p))[:, None]).T @ inputs + np.eye(len(weights))
+        weights += np.clip(np.linalg.solve(curvature, inputs.T @ (times * (chance - p)) - weights), -2, 2)
     return SpanClassifier(weights)
 
 

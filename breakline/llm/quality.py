@@ -114,14 +114,23 @@ def with_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def rule_order(sample: DataFrame) -> list[str]:
-    """Rule names by rejections per second on ``sample(text, words)``, best first."""
+    """Rule names by rejections per second on ``sample(text, words)``, best first.
+
+    The time that a job takes without any rule is taken off.
+    """
     rows = materialize(sample)
     found = measures(F.col("text"), F.col("words"))
+
+    def timed(rejects: Column) -> tuple[int, float]:
+        begun = time.perf_counter()
+        return rows.filter(rejects).count(), time.perf_counter() - begun
+
+    timed(F.length("text") < 0)
+    idle = timed(F.length("text") < 1)[1]
     gain = {}
     for name, rule in RULES.items():
-        begun = time.perf_counter()
-        rejected = rows.filter(rule(found)).count()
-        gain[name] = rejected / (time.perf_counter() - begun)
+        rejected, seconds = timed(rule(found))
+        gain[name] = rejected / max(seconds - idle, 1e-3)
     return sorted(RULES, key=gain.get, reverse=True)
 
 

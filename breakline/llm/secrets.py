@@ -95,17 +95,19 @@ def fit_secret_model(
 ) -> SecretModel | None:
     """Fit the network on labelled findings, one window of characters each.
 
-    A fifth of the findings is kept aside.  On them the output is calibrated, so
-    that it is a probability, and the threshold is set: the highest at which
-    ``recall`` of the true secrets there are found, but at least one half.
+    About a fifth of the findings is kept aside, together with all others of the
+    same text from the token's start.  On them the output is calibrated, so that
+    it is a probability, and the threshold is set: the highest at which
+    ``recall`` of the true secrets there are found.
     Needs ten findings of each label; with fewer there is no model.
     """
     labels = labels.astype(float)
     if min(labels.sum(), len(labels) - labels.sum()) < 10:
         return None
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(labels))
-    aside, used = order[: len(order) // 5], order[len(order) // 5 :]
+    _, token = np.unique(windows[:, BEFORE:], axis=0, return_inverse=True)
+    kept_aside = (rng.permutation(token.max() + 1) % 5 == 0)[token.reshape(-1)]
+    aside, used = np.flatnonzero(kept_aside), rng.permutation(np.flatnonzero(~kept_aside))
     parts = [
         rng.normal(0, 0.3, (128, EMBEDDING)),
         rng.normal(0, (WIDTH * EMBEDDING) ** -0.5, (WIDTH * EMBEDDING, FILTERS)),
@@ -125,7 +127,7 @@ def fit_secret_model(
     _calibrate(windows[aside], labels[aside], parts)
     true = aside[labels[aside] == 1]
     chance = np.sort(_forward(windows[true], *parts)[0]) if len(true) else np.array([0.5])
-    return SecretModel(*parts, threshold=max(0.5, float(chance[int((1 - recall) * len(chance))])))
+    return SecretModel(*parts, threshold=float(chance[int((1 - recall) * len(chance))]))
 
 
 def _calibrate(windows, labels, parts) -> None:

@@ -1,7 +1,8 @@
 """Exact nearest vectors by inner product, with vector-approximation files.
 
-Every candidate vector is reduced to coarse cells, a few bits per component.
-The cells bound its inner product with a query from both sides.  Exact
+Every candidate vector is reduced to coarse cells, one byte per component.
+The cells alone, in single precision, bound its inner product with a query from
+both sides.  Exact
 products are computed only in the order of the upper bounds, until the next
 bound is below the k-th best product: then the answer is certain.
 
@@ -24,7 +25,14 @@ from breakline.session import materialize
 #: Queries per pass over the candidates.
 QUERY_BLOCK = 20_000
 #: Width of a cell is the component range of a batch divided by this.
-CELLS = 32
+CELLS = 200
+
+
+def approximated(vectors: np.ndarray) -> tuple[float, np.ndarray, float]:
+    """The lowest component, the cell of each component as a byte, and the cells' width."""
+    low = float(vectors.min())
+    width = (float(vectors.max()) - low) / CELLS or 1.0
+    return low, np.minimum((vectors - low) / width, 255).astype(np.uint8), width
 
 
 class Nearest:
@@ -37,14 +45,14 @@ class Nearest:
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Take a batch of candidates into account."""
-        width = max(1.0, np.ceil((vectors.max() - vectors.min() + 1) / CELLS))
-        cells = np.floor(vectors / width)
-        centres = (cells + 0.5) * width - 0.5
+        low, cells, width = approximated(vectors)
+        wide = cells.astype(np.float32)
         for at in range(0, len(self.ids), 128):
             block = self.queries[at : at + 128]
-            middle = block @ centres.T
-            slack = np.abs(block).sum(axis=1) * width / 2
-            slack += 1e-9 * np.abs(block).sum(axis=1) * np.abs(centres).max()
+            total = np.abs(block).sum(axis=1)
+            middle = (block.astype(np.float32) @ wide.T) * width + (block.sum(axis=1) * (low + width / 2))[:, None]
+            # Half a cell, and what single precision may lose over all components.
+            slack = total * width * (0.5 + 256 * (block.shape[1] + 4) * 2.0**-23) + 1e-9 * total * (abs(low) + width)
             for i, (products, error) in enumerate(zip(middle, slack), at):
                 self._refine(i, ids, vectors, products + error, products - error)
 
