@@ -101,7 +101,8 @@ def damage_without_volume(route_summary: DataFrame, clean_volume: DataFrame) ->
         & (F.col("s.route") == F.col("v.route"))
         & F.col("s.center").isNotNull()
     )
-    return s.join(v, cond, "left_anti").select("biz_date", "province", "center", "route", "damaged", "loose")
+    # Compressed files hide how many route-days there are: too many to send to every task.
+    return s.join(v.hint("merge"), cond, "left_anti").select("biz_date", "province", "center", "route", "damaged", "loose")
 
 
 def volume_without_damage(route_summary: DataFrame, clean_volume: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def volume_without_damage(route_summary: DataFrame, clean_volume: DataFrame) ->
         .agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("rows"))
     )
     keys = route_summary.select("biz_date", "province", "route").distinct()
-    return v.join(keys, ["biz_date", "province", "route"], "left_anti").select(
+    return v.join(keys.hint("merge"), ["biz_date", "province", "route"], "left_anti").select(
         "biz_date", "province", "route", "volume", "rows"
     )
 

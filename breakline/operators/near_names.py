@@ -37,7 +37,7 @@ def near_names(names: DataFrame, others: DataFrame) -> DataFrame:
     column, ``name`` and ``other``.
     """
     forms = lambda df, c: df.distinct().select(c, F.explode(shortened_forms(F.col(c))).alias("form"))
-    pairs = forms(names, "name").join(forms(others, "other"), "form").select("name", "other").distinct()
+    pairs = forms(names, "name").join(forms(others, "other").hint("merge"), "form").select("name", "other").distinct()
     edits = F.levenshtein("name", "other", MAX_EDITS)
     return pairs.withColumn("edits", edits).where(F.col("edits") >= 0)
 
@@ -53,7 +53,9 @@ def likely_routes(damage: DataFrame, volume: DataFrame) -> DataFrame:
     pairs = near_names(damage.select(F.col("route").alias("name")), volume.select(F.col("route").alias("other")))
     offered = volume.select("biz_date", "province", F.col("route").alias("other"), "volume")
     keys = ["biz_date", "province", "center", "route"]
-    found = damage.join(pairs.withColumnRenamed("name", "route"), "route").join(offered, ["biz_date", "province", "other"])
+    # All three grow with the input, so none is sent whole to every task.
+    near = damage.join(pairs.withColumnRenamed("name", "route").hint("merge"), "route")
+    found = near.join(offered.hint("merge"), ["biz_date", "province", "other"])
     nearest = F.min(F.struct("edits", "other", "volume")).alias("n")
     return found.groupBy(*keys, "damaged").agg(nearest).select(
         *keys, F.col("n.other").alias("likely_route"), F.col("n.edits").alias("edits"), F.col("n.volume").alias("volume"), "damaged"
