@@ -182,3 +182,10 @@ def test_jdbc_full_refresh_keeps_table_and_partitioned_read(spark):
     back = read_jdbc_table(spark, url, "T", props, partition_column="id", lower_bound=100, upper_bound=120, num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == [(i, f"s{i}") for i in range(100, 120)]
+
+
+def test_workbooks_with_reordered_columns_are_read_together():
+    plans = [
+        ingest.FilePlan(f"{i}.xlsx", "xlsx", header, "damage", columns=header) for i, header in enumerate((["a", "b"], ["b", "a"]))
+    ]
+    assert [len(group) for group in ingest.groups_of(plans, "")] == [2]
